@@ -36,6 +36,7 @@ def build_session(master: str = "local[*]", app_name: str = "beaconlake", shuffl
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
     conf.update(extra or {})
