@@ -70,3 +70,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+_SHIPPED_CONF = "beaconlake.shippedPackage"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor (once per session).
+
+    Jobs that run Python on executors (grouped-map state, pandas UDFs) pickle
+    functions of this package by reference; ``addPyFile`` distributes a zip
+    of the package with the application, as ``--py-files`` would.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import importlib.util
+    import zipfile
+    package_dir = os.path.dirname(importlib.util.find_spec("beaconlake").origin)
+    archive = os.path.join(tempfile.mkdtemp(prefix="beaconlake-pkg-"), "beaconlake.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
