@@ -31,13 +31,19 @@ def is_beacon(path="path") -> F.Column:
 # ---------------------------------------------------------------- parameters
 
 def beacon_params(log: DataFrame) -> DataFrame:
-    """One row per line and distinct parameter key: raw (undecoded) value of its last occurrence."""
+    """One row per line and distinct parameter key: raw (undecoded) value of its last occurrence.
+
+    The key list is materialised in its own projection, so finding each
+    key's last position is one native array search per item.
+    """
     items = F.filter(F.split(F.substring(F.col("path"), 4, 1 << 30), "&"), lambda x: F.instr(x, "=") > 0)
-    pairs = F.transform(items, lambda x: F.struct(F.substring_index(x, "=", 1).alias("k"),
-                                                  F.substr(x, F.instr(x, "=") + 1).alias("v")))
-    last_only = F.filter(pairs, lambda p, i: ~F.exists(F.slice(pairs, i + 2, F.size(pairs)),
-                                                       lambda q: q["k"] == p["k"]))
-    return (log.select("path", F.explode(last_only).alias("_p"))
+    split = log.select("path", items.alias("_items")).select(
+        "path", "_items", F.transform("_items", lambda x: F.substring_index(x, "=", 1)).alias("_keys"))
+    keyed = split.select("path", "_items", "_keys", F.reverse("_keys").alias("_rkeys"), F.size("_keys").alias("_n"))
+    last = F.filter("_items", lambda x, i: F.col("_n") - F.array_position("_rkeys", F.element_at("_keys", i + 1)) == i)
+    pairs = F.transform(last, lambda x: F.struct(F.substring_index(x, "=", 1).alias("k"),
+                                                 F.substr(x, F.instr(x, "=") + 1).alias("v")))
+    return (keyed.select("path", F.explode(pairs).alias("_p"))
             .select("path", F.col("_p.k").alias("param_key"), F.col("_p.v").alias("param_value")))
 
 
@@ -62,7 +68,7 @@ def beacon_event_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_entries(log: DataFrame) -> DataFrame:
     """One row per line and context entry, flattened."""
-    exploded = log.select("path", F.posexplode(C.context_entries(F.col("path"))).alias("pos", "_e"))
+    exploded = C.with_context(log.select("path")).select("path", F.posexplode("_ctx").alias("pos", "_e"))
     e = F.col("_e")
     return exploded.select(
         "path", F.col("pos").cast("int").alias("pos"), e["schema"].alias("schema"), e["userId"].alias("user_id"),
@@ -76,7 +82,7 @@ def context_entries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def context_usernames(log: DataFrame) -> DataFrame:
-    return log.select("path", C.context_username(F.col("path")).alias("username"))
+    return C.with_context(log.select("path")).select("path", C.context_username("_ctx").alias("username"))
 
 
 def context_usernames_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +97,15 @@ def accounts_by_username(accounts: DataFrame) -> DataFrame:
             .agg(F.min_by(F.col("id"), order).alias("_acct_id")))
 
 
-def with_user_id(log: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``user_id``: the ``uid`` field, else the account id of the context username."""
-    named = log.withColumn("_uid", field(F.col("path"), "uid")).withColumn(
-        "_username", F.when(F.col("_uid").isNull(), C.context_username(F.col("path"))))
+def with_user_id(log: DataFrame, accounts: DataFrame, keep_context: bool = False) -> DataFrame:
+    """Add ``user_id``: the ``uid`` field, else the account id of the context username.
+
+    With ``keep_context`` the decoded context entries stay available as ``_ctx``.
+    """
+    named = (C.with_context(log.withColumn("_uid", field(F.col("path"), "uid")))
+             .withColumn("_username", F.when(F.col("_uid").isNull(), C.context_username("_ctx"))))
+    if not keep_context:
+        named = named.drop("_ctx")
     joined = left_lookup(named, accounts_by_username(accounts), "_username", "_acct_username")
     return joined.withColumn("user_id", F.coalesce(F.col("_uid"), F.col("_acct_id"))).drop(
         "_uid", "_username", "_acct_username", "_acct_id")
@@ -127,7 +138,7 @@ def user_activity_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_version_share(log: DataFrame) -> DataFrame:
     """Daily lines and distinct devices per mobile app version (first device entry of each line)."""
     t = parse_offset_time(F.col("time"))
-    per_line = log.select(t.alias("_t"), C.first_device_entry(F.col("path")).alias("_e"))
+    per_line = C.with_context(log.select("path", "time")).select(t.alias("_t"), C.first_device_entry("_ctx").alias("_e"))
     return (per_line.where(F.col("_t").isNotNull() & F.col("_e").isNotNull())
             .groupBy(utc_date(F.col("_t")).alias("event_date"), F.col("_e.data.appVersion").alias("app_version"))
             .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("_e.data.device").alias("devices")))
@@ -140,10 +151,11 @@ def app_version_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_user_links(log: DataFrame) -> DataFrame:
     """Device -> signed-in username pairs with line counts and first/last receive time."""
     pairs = F.array_distinct(F.transform(
-        F.filter(C.context_entries(F.col("path")),
+        F.filter(F.col("_ctx"),
                  lambda e: e["data"]["device"].isNotNull() & e["data"]["userId"].isNotNull()),
         lambda e: F.struct(e["data"]["device"].alias("device"), e["data"]["userId"].alias("username"))))
-    per_pair = log.select(parse_offset_time(F.col("time")).alias("_t"), F.explode(pairs).alias("_p"))
+    per_pair = C.with_context(log.select("path", "time")).select(parse_offset_time(F.col("time")).alias("_t"),
+                                                                 F.explode(pairs).alias("_p"))
     return (per_pair.groupBy(F.col("_p.device").alias("device"), F.col("_p.username").alias("username"))
             .agg(F.count(F.lit(1)).alias("lines"), F.min("_t").alias("first_seen"), F.max("_t").alias("last_seen")))
 
@@ -275,13 +287,13 @@ def failed_checks(log: DataFrame) -> DataFrame:
     cx_present = raw_field(p, "cx").isNotNull()
     checks = [
         ("bad_address", ipv4_value(F.col("ip")).isNull()),
-        ("bad_context", beacon & cx_present & C.context_entries(p).isNull()),
+        ("bad_context", beacon & cx_present & F.col("_ctx").isNull()),
         ("bad_time", parse_offset_time(F.col("time")).isNull()),
         ("no_event_id", beacon & raw_field(p, "eid").isNull()),
         ("not_beacon", ~beacon),
     ]
     flags = [F.when(cond, F.lit(name)) for name, cond in checks]
-    return log.withColumn("reasons", F.array_compact(F.array(*flags)))
+    return C.with_context(log).withColumn("reasons", F.array_compact(F.array(*flags))).drop("_ctx")
 
 
 def validate_log_lines(log: DataFrame) -> DataFrame:

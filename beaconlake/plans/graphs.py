@@ -40,8 +40,8 @@ def listing_coview_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_nodes(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per log line, the array of typed identifiers seen on it (``fp:``, ``sid:``, ``device:``, ``user:``)."""
     p = F.col("path")
-    lines = with_user_id(log.select("path"), accounts)
-    devices = F.transform(F.filter(C.context_entries(p), lambda e: e["data"]["device"].isNotNull()),
+    lines = with_user_id(log.select("path"), accounts, keep_context=True)
+    devices = F.transform(F.filter(F.col("_ctx"), lambda e: e["data"]["device"].isNotNull()),
                           lambda e: F.concat(F.lit("device:"), e["data"]["device"]))
     singles = F.array(F.concat(F.lit("fp:"), field(p, "fp")), F.concat(F.lit("sid:"), field(p, "sid")),
                       F.concat(F.lit("user:"), F.col("user_id")))
