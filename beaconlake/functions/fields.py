@@ -34,10 +34,22 @@ def _java_quote(text: str) -> str:
     return re.sub(r"([\\.^$|?*+()\[\]{}])", r"\\\1", text)
 
 
+def query_items(path) -> Column:
+    """The query string after the first ``?``, prefixed by ``&`` so every item starts with ``&``.
+
+    Identical in every field of a projection, so Spark evaluates it once per row.
+    """
+    return F.concat(F.lit("&"), F.regexp_extract(_col(path), r"(?s)^[^?]*\?(.*)$", 1))
+
+
 def raw_field(path, key: str) -> Column:
-    """First non-blank raw (undecoded) value of query parameter ``key``, or NULL."""
-    pattern = r"(?s)^[^?]*\?(?:[^&]*&)*?" + _java_quote(key) + r"=([^&]+)"
-    return F.nullif(F.regexp_extract(_col(path), pattern, 1), F.lit(""))
+    """First non-blank raw (undecoded) value of query parameter ``key``, or NULL.
+
+    The search starts from the literal ``&key=``, which the regex engine
+    scans for quickly; ``[^&]+`` skips items whose value is blank.
+    """
+    pattern = "&" + _java_quote(key) + "=([^&]+)"
+    return F.nullif(F.regexp_extract(query_items(path), pattern, 1), F.lit(""))
 
 
 def percent_decode(value, plus_as_space: bool = True) -> Column:

@@ -43,7 +43,7 @@ def beacon_params(log: DataFrame) -> DataFrame:
     last = F.filter("_items", lambda x, i: F.col("_n") - F.array_position("_rkeys", F.element_at("_keys", i + 1)) == i)
     pairs = F.transform(last, lambda x: F.struct(F.substring_index(x, "=", 1).alias("k"),
                                                  F.substr(x, F.instr(x, "=") + 1).alias("v")))
-    return (keyed.select("path", F.explode(pairs).alias("_p"))
+    return (keyed.select("path", F.explode_outer(pairs).alias("_p")).where(F.col("_p").isNotNull())
             .select("path", F.col("_p.k").alias("param_key"), F.col("_p.v").alias("param_value")))
 
 
@@ -68,7 +68,9 @@ def beacon_event_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_entries(log: DataFrame) -> DataFrame:
     """One row per line and context entry, flattened."""
-    exploded = C.with_context(log.select("path")).select("path", F.posexplode("_ctx").alias("pos", "_e"))
+    # The outer form keeps the optimiser from copying the decoding into an inferred filter.
+    exploded = (C.with_context(log.select("path")).select("path", F.posexplode_outer("_ctx").alias("pos", "_e"))
+                .where(F.col("pos").isNotNull()))
     e = F.col("_e")
     return exploded.select(
         "path", F.col("pos").cast("int").alias("pos"), e["schema"].alias("schema"), e["userId"].alias("user_id"),
@@ -155,7 +157,8 @@ def device_user_links(log: DataFrame) -> DataFrame:
                  lambda e: e["data"]["device"].isNotNull() & e["data"]["userId"].isNotNull()),
         lambda e: F.struct(e["data"]["device"].alias("device"), e["data"]["userId"].alias("username"))))
     per_pair = C.with_context(log.select("path", "time")).select(parse_offset_time(F.col("time")).alias("_t"),
-                                                                 F.explode(pairs).alias("_p"))
+                                                                 F.explode_outer(pairs).alias("_p"))
+    per_pair = per_pair.where(F.col("_p").isNotNull())
     return (per_pair.groupBy(F.col("_p.device").alias("device"), F.col("_p.username").alias("username"))
             .agg(F.count(F.lit(1)).alias("lines"), F.min("_t").alias("first_seen"), F.max("_t").alias("last_seen")))
 
