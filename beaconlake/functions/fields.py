@@ -101,13 +101,6 @@ def utc_hour_start(ts) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
 
 
-def window_start(ts, minutes: int) -> Column:
-    """Start of the tumbling window of ``minutes`` (aligned to 00:00 UTC) holding ``ts``."""
-    size = minutes * 60_000_000
-    micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(size)))
-
-
 def not_blank(c) -> Column:
     """True when a text column is neither NULL nor the empty string."""
     return _col(c).isNotNull() & (_col(c) != F.lit(""))
