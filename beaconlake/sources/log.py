@@ -40,3 +40,8 @@ def write_events(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows for a quick look, in a stable order when ``order_by`` is given."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

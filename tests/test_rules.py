@@ -133,3 +133,16 @@ def test_geolocation_keeps_every_row(spark):
 def test_receive_time(spark, text, ok):
     value = one(spark, text, parse_offset_time)
     assert (value is not None) == ok
+
+
+def test_param_map_last_wins(spark):
+    from beaconlake.functions.fields import param_map
+    df = spark.createDataFrame([("/i?a=1&a=2&b=x%20y",), ("/i?a=1=2&bare",), ("/",)], "path string")
+    got = [dict(r[0]) for r in df.select(param_map("path")).collect()]
+    assert got == [{"a": "2", "b": "x%20y"}, {"a": "1=2"}, {}]
+
+
+def test_preview_is_ordered_and_bounded(spark):
+    from beaconlake.sources.log import preview
+    df = spark.range(100).withColumnRenamed("id", "k")
+    assert [r[0] for r in preview(df, 5, ["k"]).collect()] == [0, 1, 2, 3, 4]
