@@ -23,11 +23,17 @@ from beaconlake.plans.listings import LISTING_VIEW_CATEGORY, listing_activity
 AGENT_MARKER = "Agent"
 
 
-def listing_views(events: DataFrame, raw_listings: DataFrame, with_submitter: bool = False) -> DataFrame:
-    """Listing-view events matched to a known listing; adds ``listing_id`` (and ``submitterId``)."""
+def listing_views(events: DataFrame, raw_listings: DataFrame, with_submitter: bool = False,
+                  raw_submitter: bool = False) -> DataFrame:
+    """Listing-view events matched to a known listing; adds ``listing_id`` (and ``submitterId``).
+
+    The submitter id is cleaned (``NULL`` text and ``''`` become NULL) unless
+    ``raw_submitter`` asks for the exported text as it is.
+    """
     cols = [F.col("id").alias("listing_id")]
     if with_submitter:
-        cols.append(clean_text(F.col("submitterId")).alias("submitterId"))
+        submitter = F.col("submitterId") if raw_submitter else clean_text(F.col("submitterId"))
+        cols.append(submitter.alias("submitterId"))
     ids = broadcast_if_small(raw_listings.select(*cols))
     views = events.where(F.col("event_category") == LISTING_VIEW_CATEGORY)
     return views.join(ids, views["event_label"] == ids["listing_id"], "inner")
@@ -141,7 +147,7 @@ def listing_leads(events: DataFrame, raw_listings: DataFrame) -> DataFrame:
     sides are aggregated per session before they are joined.
     """
     timed = events.where(F.col("event_sessionID").isNotNull() & F.col("event_time").isNotNull())
-    views = (listing_views(timed, raw_listings, with_submitter=True)
+    views = (listing_views(timed, raw_listings, with_submitter=True, raw_submitter=True)
              .groupBy("event_sessionID", "listing_id", "submitterId")
              .agg(F.min("event_time").alias("_first_view")))
     actions = (timed.where(F.col("event_category").contains(AGENT_MARKER) & F.col("event_label").isNotNull())
