@@ -217,3 +217,31 @@ def approx_top_keywords(events: DataFrame, min_share: float = 0.0075) -> DataFra
 
 def approx_top_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_keywords(tables.tracker_events(spark, data_dir))
+
+
+def search_conversion_daily(events: DataFrame, vocab: DataFrame, small_vocab: bool = True) -> DataFrame:
+    """Daily searching sessions and how many went on to view a listing, per searched property type.
+
+    A session's first search is its earliest search event (ties: smallest
+    URL in byte order); its date and searched property type come from that
+    event. It converts when it has a listing view at or after that time.
+    Both sides are aggregated per session before they meet.
+    """
+    timed = events.where(F.col("event_sessionID").isNotNull() & F.col("event_time").isNotNull())
+    firsts = (search_events(timed).groupBy("event_sessionID")
+              .agg(F.min(F.struct(F.col("event_time").alias("t"), F.col("event_url").alias("u"))).alias("_first"))
+              .select(F.col("event_sessionID").alias("_s"), F.col("_first.t").alias("_t"), F.col("_first.u").alias("_u")))
+    typed = V.lookup(firsts, vocab, S.property_type_text(F.col("_u")), "property_type", normalise=S.normalise_type,
+                     small=small_vocab)
+    last_view = (timed.where(F.col("event_category") == F.lit("Property")).groupBy("event_sessionID")
+                 .agg(F.max("event_time").alias("_last_view")))
+    joined = typed.join(last_view, F.col("_s") == F.col("event_sessionID"), "left")
+    converted = F.coalesce(F.col("_last_view") >= F.col("_t"), F.lit(False))
+    return (joined.groupBy(utc_date(F.col("_t")).alias("event_date"), "property_type")
+            .agg(F.count(F.lit(1)).alias("searching_sessions"), F.count(F.when(converted, 1)).alias("converted_sessions"))
+            .withColumn("conversion_rate", F.col("converted_sessions") / F.col("searching_sessions")))
+
+
+def search_conversion_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    vocab = tables.term_labels(spark, data_dir)
+    return search_conversion_daily(tables.tracker_events(spark, data_dir), vocab, V.is_small(vocab))
