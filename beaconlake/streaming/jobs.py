@@ -7,7 +7,9 @@ restart-safe sink from :mod:`beaconlake.streaming.sinks`. Event-time jobs
 carry a 48-hour watermark, which bounds their state.
 
 Every job takes the ``output`` and ``checkpoint`` locations; rerunning with
-the same checkpoint resumes after the last committed batch.
+the same checkpoint resumes after the last committed batch. By default a job
+drains the files present and stops; with ``interval`` it keeps running and
+returns the result as of the input present at start.
 """
 
 from __future__ import annotations
@@ -46,43 +48,49 @@ def _timed_log(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stateless
 
 def extract_events_stream(spark: SparkSession, source_dir: str, ranges: DataFrame, output: str,
-                          checkpoint: str) -> DataFrame:
+                          checkpoint: str, interval: str | None = None) -> DataFrame:
     """Continuously extract arriving log files into the Parquet events table (append, exactly once)."""
-    run_append(extract_events(log_stream(spark, source_dir), ranges), output, checkpoint)
+    run_append(extract_events(log_stream(spark, source_dir), ranges), output, checkpoint, interval=interval)
     return spark.read.schema(EVENTS_SCHEMA).parquet(output)
 
 
 def stream_search_facets(spark: SparkSession, source_dir: str, vocab: DataFrame, output: str,
-                         checkpoint: str) -> DataFrame:
+                         checkpoint: str, interval: str | None = None) -> DataFrame:
     """Search facets of hub rows as they land."""
-    run_append(search_facets(events_stream(spark, source_dir), vocab, V.is_small(vocab)), output, checkpoint)
+    facets = search_facets(events_stream(spark, source_dir), vocab, V.is_small(vocab))
+    run_append(facets, output, checkpoint, interval=interval)
     return spark.read.parquet(output)
 
 
-def stream_agent_referrals(spark: SparkSession, source_dir: str, output: str, checkpoint: str) -> DataFrame:
-    run_append(agent_referrals(events_stream(spark, source_dir)), output, checkpoint)
+def stream_agent_referrals(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+                           interval: str | None = None) -> DataFrame:
+    run_append(agent_referrals(events_stream(spark, source_dir)), output, checkpoint, interval=interval)
     return spark.read.parquet(output)
 
 
 def stream_listing_activity(spark: SparkSession, source_dir: str, listings: DataFrame, accounts: DataFrame,
-                            output: str, checkpoint: str) -> DataFrame:
+                            output: str, checkpoint: str, interval: str | None = None) -> DataFrame:
     """Listing views enriched with static listing and agent attributes, as hub rows land."""
     dim = broadcast_if_small(listing_agents(listings, accounts))
-    run_append(listing_activity(events_stream(spark, source_dir), listings, accounts, dimension=dim), output, checkpoint)
+    activity = listing_activity(events_stream(spark, source_dir), listings, accounts, dimension=dim)
+    run_append(activity, output, checkpoint, interval=interval)
     return spark.read.parquet(output)
 
 
 # ---------------------------------------------------------------- stateful
 
-def stream_dedup_beacons(spark: SparkSession, source_dir: str, output: str, checkpoint: str) -> DataFrame:
+def stream_dedup_beacons(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+                         interval: str | None = None) -> DataFrame:
     """Pass each event id once; dedup state for an id expires 48 hours of event time after it was seen."""
     lines = _timed_log(spark, source_dir).withColumn("eid", field(F.col("path"), "eid")).where(
         F.col("eid").isNotNull())
-    run_append(lines.dropDuplicatesWithinWatermark(["eid"]).select("eid", "path", "time"), output, checkpoint)
+    first_seen = lines.dropDuplicatesWithinWatermark(["eid"]).select("eid", "path", "time")
+    run_append(first_seen, output, checkpoint, interval=interval)
     return spark.read.parquet(output)
 
 
-def stream_event_counts_5min(spark: SparkSession, source_dir: str, output: str, checkpoint: str) -> DataFrame:
+def stream_event_counts_5min(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+                             interval: str | None = None) -> DataFrame:
     """Lines, health checks, beacons and distinct addresses per 5-minute window of receive time.
 
     The stream keeps one counter row per (window, address) in watermark-bounded
@@ -93,10 +101,11 @@ def stream_event_counts_5min(spark: SparkSession, source_dir: str, output: str,
                    .agg(F.count(F.lit(1)).alias("lines"),
                         F.count(F.when(F.col("path") == F.lit("/"), 1)).alias("health_checks"),
                         F.count(F.when(F.col("path").startswith("/i?"), 1)).alias("beacons")))
-    run_upserts(per_address, output, checkpoint)
+    run_upserts(per_address, output, checkpoint, interval=interval)
     current = latest_rows(spark, output, ["w", "ip"])
     return (current.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
-            .agg(F.sum("lines").cast("bigint").alias("lines"), F.sum("health_checks").cast("bigint").alias("health_checks"),
+            .agg(F.sum("lines").cast("bigint").alias("lines"),
+                 F.sum("health_checks").cast("bigint").alias("health_checks"),
                  F.sum("beacons").cast("bigint").alias("beacons"), F.count(F.lit(1)).alias("addresses")))
 
 
@@ -110,24 +119,24 @@ def _listing_views(spark: SparkSession, source_dir: str, raw_listings: DataFrame
 
 
 def stream_listing_views_hourly(spark: SparkSession, source_dir: str, raw_listings: DataFrame, output: str,
-                                checkpoint: str) -> DataFrame:
+                                checkpoint: str, interval: str | None = None) -> DataFrame:
     """Views and distinct sessions per listing and UTC hour, from arriving log files."""
     per_session = (_listing_views(spark, source_dir, raw_listings)
                    .groupBy(F.window("t", "1 hour").alias("w"), "listing_id", "sid")
                    .agg(F.count(F.lit(1)).alias("views")))
-    run_upserts(per_session, output, checkpoint)
+    run_upserts(per_session, output, checkpoint, interval=interval)
     current = latest_rows(spark, output, ["w", "listing_id", "sid"])
     return (current.groupBy(F.col("w.start").alias("hour_start"), "listing_id")
             .agg(F.sum("views").cast("bigint").alias("views"), F.count("sid").alias("sessions")))
 
 
 def stream_hot_listings_10min(spark: SparkSession, source_dir: str, raw_listings: DataFrame, output: str,
-                              checkpoint: str, k: int = 3) -> DataFrame:
+                              checkpoint: str, k: int = 3, interval: str | None = None) -> DataFrame:
     """The ``k`` most viewed listings of each 10-minute window (ties by listing id)."""
     counts = (_listing_views(spark, source_dir, raw_listings)
               .groupBy(F.window("t", "10 minutes").alias("w"), "listing_id")
               .agg(F.count(F.lit(1)).alias("views")))
-    run_upserts(counts, output, checkpoint)
+    run_upserts(counts, output, checkpoint, interval=interval)
     current = latest_rows(spark, output, ["w", "listing_id"]).select(
         F.col("w.start").alias("window_start"), "listing_id", "views")
     ranked = top_k(current, ["window_start"], [F.col("views").desc(), F.col("listing_id").asc()], k,

@@ -91,7 +91,8 @@ def _sessionize(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     yield pd.DataFrame(rows, columns=[f.name for f in SESSION_SCHEMA.fields])
 
 
-def stream_sessions(spark: SparkSession, source_dir: str, output: str, checkpoint: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+                    interval: str | None = None) -> DataFrame:
     """Sessionize arriving log lines per fingerprint and return the current sessions."""
     ship_package(spark)
     lines = (_timed_log(spark, source_dir)
@@ -99,7 +100,7 @@ def stream_sessions(spark: SparkSession, source_dir: str, output: str, checkpoin
              .select("fp", "t", F.unix_micros("t").alias("t_us"), field(F.col("path"), "eid").alias("eid")))
     sessions = lines.groupBy("fp").applyInPandasWithState(
         _sessionize, SESSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-    run_upserts(sessions, output, checkpoint)
+    run_upserts(sessions, output, checkpoint, interval=interval)
     return current_sessions(spark, output)
 
 

@@ -9,9 +9,10 @@
   duplicates collapsed — is the exact current result at any time, and
   nothing is ever deleted.
 
-Every run uses ``trigger(availableNow=True)``: it processes all files present
-at start (in bounded micro-batches) and stops; scheduling it repeatedly, or
-using a processing-time trigger instead, gives continuous operation.
+By default a run uses ``trigger(availableNow=True)``: it processes all files
+present at start (in bounded micro-batches) and stops, so it can be
+scheduled like a batch job. With ``interval`` (for example ``"1 minute"``)
+the query keeps running on a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "_batch_id"
@@ -32,22 +34,38 @@ def file_stream(spark: SparkSession, source_dir: str, schema: StructType, fmt: s
             .option("latestFirst", False).load(source_dir))
 
 
-def run_append(df: DataFrame, output: str, checkpoint: str, fmt: str = "parquet") -> None:
-    """Append a stream to a file sink until the available input is consumed."""
-    query = (df.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(output))
-    query.awaitTermination()
+def _run(writer: DataStreamWriter, interval: str | None, output: str | None = None) -> StreamingQuery:
+    """Start a query: drain the available input and stop, or, with ``interval``, keep running.
 
+    A continuous query returns once the input present at start has been
+    processed, so results read right after reflect it; later files keep
+    being picked up every ``interval``.
+    """
+    if interval is None:
+        query = writer.trigger(availableNow=True).start(output) if output else writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    else:
+        query = (writer.trigger(processingTime=interval).start(output) if output
+                 else writer.trigger(processingTime=interval).start())
+        query.processAllAvailable()
+    return query
 
-def run_upserts(df: DataFrame, output: str, checkpoint: str) -> None:
+
+def run_append(df: DataFrame, output: str, checkpoint: str, fmt: str = "parquet",
+               interval: str | None = None) -> StreamingQuery:
+    """Append a stream to a file sink (exactly once through the sink's commit log)."""
+    writer = df.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
+    return _run(writer, interval, output)
+
+
+def run_upserts(df: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Run an update-mode aggregation, appending each batch's changed rows tagged with its id."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(output)
 
-    query = (df.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = df.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _run(writer, interval)
 
 
 def latest_rows(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
