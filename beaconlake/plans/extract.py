@@ -32,12 +32,23 @@ EVENT_FIELDS = (
 )
 
 
-def extract_events(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """One hub row per log line: locality, address, receive time and ten beacon fields."""
-    located = locate(log.select("ip", "time", "path"), "ip", ranges)
+def extract_events(log: DataFrame, ranges: DataFrame | None) -> DataFrame:
+    """One hub row per log line: locality, address, receive time and ten beacon fields.
+
+    With ``ranges=None`` the IP lookup is skipped and the locality is NULL,
+    for callers that never read it (the join would otherwise stay in their
+    plans, since the optimiser cannot drop a left outer join).
+    """
+    lines = log.select("ip", "time", "path")
+    if ranges is None:
+        locality = F.lit(None).cast("string")
+        located = lines
+    else:
+        located = locate(lines, "ip", ranges)
+        locality = locality_text(F.col("_geo_country"), F.col("_geo_subdivision"), F.col("_geo_city"),
+                                 F.col("_geo_matched"))
     return located.select(
-        locality_text(F.col("_geo_country"), F.col("_geo_subdivision"), F.col("_geo_city"),
-                      F.col("_geo_matched")).alias("event_ip_to_locality"),
+        locality.alias("event_ip_to_locality"),
         F.col("ip").alias("event_ip"),
         parse_offset_time(F.col("time")).alias("event_time"),
         *[field(F.col("path"), key).alias(name) for name, key in EVENT_FIELDS],

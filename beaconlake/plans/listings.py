@@ -54,7 +54,7 @@ def listing_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_listing_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing activity straight from raw log lines, without a stored hub."""
-    events = extract_events(tables.pixel_log(spark, data_dir), tables.ip_ranges(spark, data_dir))
+    events = extract_events(tables.pixel_log(spark, data_dir), None)
     return listing_activity(events, tables.listings(spark, data_dir), tables.accounts(spark, data_dir))
 
 

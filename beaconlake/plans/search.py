@@ -78,7 +78,7 @@ def search_facets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_search_facets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search facets straight from raw log lines, for backfills without a stored hub."""
     vocab = tables.term_labels(spark, data_dir)
-    events = extract_events(tables.pixel_log(spark, data_dir), tables.ip_ranges(spark, data_dir))
+    events = extract_events(tables.pixel_log(spark, data_dir), None)
     return search_facets(events, vocab, V.is_small(vocab))
 
 
