@@ -9,9 +9,11 @@ the session so that later calls agree.
 
 from __future__ import annotations
 
+import importlib.util
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -84,8 +86,6 @@ def ship_package(spark: SparkSession) -> None:
     """
     if spark.conf.get(_SHIPPED_CONF, "false") == "true":
         return
-    import importlib.util
-    import zipfile
     package_dir = os.path.dirname(importlib.util.find_spec("beaconlake").origin)
     archive = os.path.join(tempfile.mkdtemp(prefix="beaconlake-pkg-"), "beaconlake.zip")
     with zipfile.ZipFile(archive, "w") as zf:

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from beaconlake.session import build_session
 
+# Collected timestamps are rendered in the process time zone; keep it UTC like the session.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,11 +37,3 @@ def sf_small(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf_mid(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
-
-
-os.environ["TZ"] = "UTC"
-try:
-    import time as _time
-    _time.tzset()
-except AttributeError:
-    pass
