@@ -24,9 +24,10 @@ def build_session(master: str = "local[*]", app_name: str = "beaconlake", shuffl
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job expects.
 
-    UTC session time, adaptive execution with skew-join splitting, and no
-    web UI. On a cluster pass ``master=None`` and size
-    ``shuffle_partitions`` to the data (about 128-256 MB per partition).
+    UTC session time, adaptive execution with skew-join splitting, 256 MB
+    scan splits and shuffle-partition targets, and no web UI. On a cluster
+    pass ``master=None`` and a generous ``shuffle_partitions`` (adaptive
+    execution coalesces small partitions at run time).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +38,8 @@ def build_session(master: str = "local[*]", app_name: str = "beaconlake", shuffl
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
