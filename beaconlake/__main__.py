@@ -2,8 +2,9 @@
 
 JOB is the name of any ``<name>_job`` function in ``beaconlake.plans``
 (for example ``search_facets`` or ``listing_activity``); DATA_DIR holds the
-input tables as ``<table>.parquet``; OUTPUT receives the result as Parquet,
-replacing what was there.
+input tables as ``<table>.parquet``; OUTPUT receives the result as a new
+Parquet snapshot run (see ``beaconlake.sources.snapshots``), which readers
+then see in place of earlier runs.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pkgutil
 
 import beaconlake.plans as plans
 from beaconlake.session import build_session
+from beaconlake.sources.snapshots import write_snapshot
 
 
 def find_job(name: str):
@@ -34,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
-    find_job(args.job)(spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    write_snapshot(find_job(args.job)(spark, args.data_dir), args.output)
     spark.stop()
 
 

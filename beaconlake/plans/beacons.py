@@ -19,6 +19,7 @@ from beaconlake.operators.geo import locate, locality_text
 from beaconlake.operators.joins import left_lookup
 from beaconlake.plans import tables
 from beaconlake.session import work_dir
+from beaconlake.sources.snapshots import read_snapshot, write_snapshot
 from beaconlake.sources.log import LOG_COLUMNS
 
 BEACON_PREFIX = "/i?"
@@ -310,8 +311,8 @@ def validate_log_lines_job(spark: SparkSession, data_dir: str, quarantine: str |
     Passing lines go on unchanged through :func:`split_valid_lines`.
     """
     quarantine = quarantine or work_dir(spark, "quarantine")
-    validate_log_lines(tables.pixel_log(spark, data_dir)).write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(quarantine)
+    write_snapshot(validate_log_lines(tables.pixel_log(spark, data_dir)), quarantine)
+    return read_snapshot(spark, quarantine)
 
 
 def split_valid_lines(log: DataFrame) -> tuple[DataFrame, DataFrame]:

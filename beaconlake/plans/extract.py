@@ -16,6 +16,7 @@ from beaconlake.operators.geo import locate, locality_text
 from beaconlake.plans import tables
 from beaconlake.session import work_dir
 from beaconlake.sources.log import EVENT_COLUMNS, read_events, write_events
+from beaconlake.sources.snapshots import read_snapshot, write_snapshot
 
 # Hub column <- beacon parameter, in hub order.
 EVENT_FIELDS = (
@@ -56,7 +57,7 @@ def extract_events(log: DataFrame, ranges: DataFrame | None) -> DataFrame:
 
 
 def extract_events_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extract the whole log of ``data_dir``, store it (overwrite) and read it back."""
+    """Extract the whole log of ``data_dir``, store it as the table's new content and read it back."""
     output = output or work_dir(spark, "events")
     events = extract_events(tables.pixel_log(spark, data_dir), tables.ip_ranges(spark, data_dir))
     write_events(events, output)
@@ -64,18 +65,18 @@ def extract_events_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def rebuild_days(spark: SparkSession, log: DataFrame, ranges: DataFrame, table: str, days: list) -> DataFrame:
-    """Re-extract the chosen UTC ``days`` and overwrite only those partitions of ``table``.
+    """Re-extract the chosen UTC ``days`` and replace only those days of ``table``.
 
-    ``table`` is a Parquet folder partitioned by ``event_date``. Dynamic
-    partition overwrite replaces exactly the partitions present in the new
-    data, so other days keep their rows; running twice gives the same table.
+    ``table`` is a snapshot table partitioned by ``event_date``: the new rows
+    land as a new run of just those days, and a day's newest run is its
+    content, so other days keep their rows and running twice gives the same
+    table. Nothing is deleted.
     """
     fresh = (extract_events(log, ranges)
              .withColumn("event_date", utc_date(F.col("event_time")))
              .where(F.col("event_date").isin(list(days))))
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(table))
-    return spark.read.parquet(table).select(*EVENT_COLUMNS, "event_date")
+    write_snapshot(fresh, table, partition_by=["event_date"])
+    return read_snapshot(spark, table, per=["event_date"]).select(*EVENT_COLUMNS, "event_date")
 
 
 def rebuild_events_days_job(spark: SparkSession, data_dir: str, days: list | None = None,
@@ -92,6 +93,5 @@ def rebuild_events_days_job(spark: SparkSession, data_dir: str, days: list | Non
                  .distinct().orderBy("d").limit(2).collect())
         days = [r["d"] for r in first]
     hub = tables.tracker_events(spark, data_dir)
-    seeded = hub.withColumn("event_date", utc_date(F.col("event_time")))
-    seeded.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(table)
+    write_snapshot(hub.withColumn("event_date", utc_date(F.col("event_time"))), table, partition_by=["event_date"])
     return rebuild_days(spark, log, ranges, table, days)

@@ -42,7 +42,6 @@ def build_session(master: str = "local[*]", app_name: str = "beaconlake", shuffl
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
     conf.update(extra or {})
     for key, value in conf.items():

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from beaconlake.sources.snapshots import read_snapshot, write_snapshot
+
 # The collector writes eleven text fields per HTTP request.
 LOG_COLUMNS = ("remote", "user", "method", "path", "code", "size", "referer", "agent", "ip", "host", "time")
 LOG_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LOG_COLUMNS])
@@ -30,16 +33,14 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """Read the events hub; a missing path raises."""
-    return spark.read.schema(EVENTS_SCHEMA).parquet(path)
+    """Read the events hub (a plain Parquet table or the current snapshot); a missing path raises."""
+    df = read_snapshot(spark, path)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENTS_SCHEMA.fields])
 
 
-def write_events(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Store events as Parquet, replacing the previous output at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_events(df: DataFrame, path: str) -> str:
+    """Store events as Parquet, replacing the previous content for readers (a new snapshot run)."""
+    return write_snapshot(df, path)
 
 
 def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from beaconlake.plans import beacons, extract, tables
 from beaconlake.sources.dimensions import load_accounts, load_listings, read_export_csv
-from beaconlake.sources.log import LOG_COLUMNS, read_events, read_log, write_events
+from beaconlake.sources.log import EVENTS_SCHEMA, LOG_COLUMNS, read_events, read_log, write_events
+from beaconlake.sources.snapshots import read_snapshot, write_snapshot
 from tests.oracle import rows_of_spark
 
 
@@ -46,14 +47,16 @@ def test_accounts_drop_contact_columns(spark, sf_small):
     assert acc.count() == tables.raw_accounts(spark, sf_small).count()
 
 
-def test_events_sink_replaces_output(spark, sf_small):
+def test_events_sink_replaces_content_without_deleting(spark, sf_small):
     folder = os.path.join(tempfile.mkdtemp(prefix="events-"), "events")
     events = extract.extract_events(tables.pixel_log(spark, sf_small), tables.ip_ranges(spark, sf_small))
-    write_events(events, folder)
-    write_events(events, folder)
+    first = write_events(events.limit(10), folder)
+    second = write_events(events, folder)
+    assert first < second
     back = read_events(spark, folder)
-    assert back.count() == tables.pixel_log(spark, sf_small).count()
+    assert back.columns == [f.name for f in EVENTS_SCHEMA.fields]
     assert rows_of_spark(back) == rows_of_spark(events)
+    assert os.path.isdir(os.path.join(folder, f"run={first}"))
 
 
 def test_validation_split_passes_good_lines_unchanged(spark, sf_small):
@@ -77,3 +80,13 @@ def test_rebuild_days_is_repeatable_and_local(spark, sf_small):
     fresh = rows_of_spark(extract.extract_events(log, ranges).withColumn("event_date", extract.utc_date(F.col("event_time")))
                           .where(F.col("event_date").isin(log_days)))
     assert first == outside + fresh
+
+
+def test_snapshot_newest_run_per_key(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="snap-"), "t")
+    write_snapshot(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int"), folder, ["k"])
+    write_snapshot(spark.createDataFrame([("a", 10), ("a", 11)], "k string, v int"), folder, ["k"])
+    got = sorted((r["k"] or "", r["v"]) for r in read_snapshot(spark, folder, per=["k"]).collect())
+    assert got == [("", 3), ("a", 10), ("a", 11), ("b", 2)]
+    whole = sorted(r["v"] for r in read_snapshot(spark, folder).collect())
+    assert whole == [10, 11]
