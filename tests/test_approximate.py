@@ -86,3 +86,22 @@ def test_sample_sessions_whole_and_sized(spark, data_root, folder):
     assert abs(len(chosen) - f * t) <= 4 * math.sqrt(t * f * (1 - f)) + 1
     whole = hub.where(F.col("event_sessionID").isin(list(chosen))) if chosen else hub.limit(0)
     assert sorted(map(tuple, sample.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rolling_weekly_visitors(spark, data_root, folder):
+    import datetime as dt
+    d = os.path.join(data_root, folder)
+    rows = (tables.tracker_events(spark, d).where(F.col("event_time").isNotNull())
+            .select(utc_date(F.col("event_time")).alias("day"), "event_visitorID").collect())
+    by_day = {}
+    for day, v in rows:
+        by_day.setdefault(day, []).append(v)
+    got = {r["event_date"]: r for r in sessions.rolling_weekly_visitors_job(spark, d).collect()}
+    assert set(got) == set(by_day)
+    for day in by_day:
+        window = [day - dt.timedelta(days=k) for k in range(7)]
+        visitors = {v for w in window for v in by_day.get(w, []) if v is not None}
+        events = sum(len(by_day.get(w, [])) for w in window)
+        assert got[day]["events_7d"] == events
+        assert abs(got[day]["visitors_7d_estimate"] - len(visitors)) <= 0.05 * len(visitors) + 1
