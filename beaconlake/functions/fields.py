@@ -100,10 +100,20 @@ def parse_utc_text(text, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.try_to_timestamp(F.concat(_col(text), F.lit("+0000")), F.lit(fmt + "Z"))
 
 
+# Milliseconds since 1970-01-01 UTC of 0001-01-01T00:00:00 and 9999-12-31T23:59:59.999.
+_MIN_MILLIS = -62135596800000
+_MAX_MILLIS = 253402300799999
+
+
 def epoch_millis_time(text) -> Column:
-    """Whole milliseconds since 1970-01-01 UTC as an instant; NULL unless an integer."""
+    """Whole milliseconds since 1970-01-01 UTC as an instant.
+
+    NULL unless the text is an integer; an integer outside years 1-9999 is
+    also NULL, rather than an overflow that would fail the whole job.
+    """
     t = _col(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), F.timestamp_millis(t.cast("bigint")))
+    millis = F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.try_cast("bigint"))
+    return F.when(millis.between(_MIN_MILLIS, _MAX_MILLIS), F.timestamp_millis(millis))
 
 
 def utc_date(ts) -> Column:

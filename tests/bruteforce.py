@@ -41,7 +41,10 @@ def receive_time(text: str):
 def millis_time(text):
     if text is None or not re.fullmatch(r"[+-]?[0-9]{1,18}", text):
         return None
-    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(text))
+    try:
+        return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(text))
+    except OverflowError:
+        return None
 
 
 def context_data(path: str):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.functions import context as C
-from beaconlake.functions.fields import field, join_name, param_map, parse_offset_time
+from beaconlake.functions.fields import epoch_millis_time, field, join_name, param_map, parse_offset_time
 from beaconlake.functions.network import address_kind, ipv4_value
 from beaconlake.functions.referrals import referral_label, site_group
 from beaconlake.operators.geo import locate, locality_text
@@ -145,3 +145,10 @@ def test_param_map_last_wins(spark):
 def test_preview_is_ordered_and_bounded(spark):
     df = spark.range(100).withColumnRenamed("id", "k")
     assert [r[0] for r in preview(df, 5, ["k"]).collect()] == [0, 1, 2, 3, 4]
+
+
+def test_device_time_out_of_range_is_null_not_an_error(spark):
+    df = spark.createDataFrame([("999999999999999999",), ("253402300799999",), ("1772410283485",), ("12x",), (None,)],
+                               "v string")
+    got = [r[0] for r in df.select(epoch_millis_time("v")).collect()]
+    assert got[0] is None and got[1].year == 9999 and got[2].year == 2026 and got[3] is None and got[4] is None
