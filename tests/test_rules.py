@@ -12,7 +12,7 @@ from beaconlake.functions import context as C
 from beaconlake.functions.fields import epoch_millis_time, field, join_name, param_map, parse_offset_time
 from beaconlake.functions.network import address_kind, ipv4_value
 from beaconlake.functions.referrals import referral_label, site_group
-from beaconlake.operators.geo import locate, locality_text
+from beaconlake.operators.geo import locate, locality_text, range_blocks
 from beaconlake.plans.beacons import beacon_params, resolve_user_ids
 from beaconlake.sources.log import preview
 
@@ -152,3 +152,11 @@ def test_device_time_out_of_range_is_null_not_an_error(spark):
                                "v string")
     got = [r[0] for r in df.select(epoch_millis_time("v")).collect()]
     assert got[0] is None and got[1].year == 9999 and got[2].year == 2026 and got[3] is None and got[4] is None
+
+
+def test_bad_ranges_do_not_explode(spark):
+    # Made-up ranges: one reversed, one far beyond the IPv4 space, one normal.
+    ranges = spark.createDataFrame([(200, 100, "X", None, None), (0, 1 << 62, "Y", None, None),
+                                    (167837696, 167903231, "A", None, "C")],
+                                   "ip_start bigint, ip_end bigint, country string, subdivision string, city string")
+    assert range_blocks(ranges).count() == 65536 + 1
