@@ -206,8 +206,8 @@ def approx_top_keywords(events: DataFrame, min_share: float = 0.0075) -> DataFra
     any approximation bound; keywords below ``min_share`` of all keyword
     searches are dropped as not frequent.
     """
-    kw = (search_events(events).select(F.lower(F.trim(S.keyword(F.col("event_url")))).alias("keyword"))
-          .where(F.col("keyword").isNotNull()))
+    trimmed = F.regexp_replace(S.keyword(F.col("event_url")), r"(?U)^\s+|\s+$", "")
+    kw = search_events(events).select(F.lower(trimmed).alias("keyword")).where(F.col("keyword").isNotNull())
     counts = kw.groupBy("keyword").agg(F.count(F.lit(1)).alias("count_estimate")).withColumn("_k", F.lit(0))
     total = counts.groupBy("_k").agg(F.sum("count_estimate").alias("_n"))
     return (counts.join(F.broadcast(total), "_k")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions.fields import utc_date
 from beaconlake.plans import reports, search, sessions, tables
+from tests import bruteforce as B
 
 FOLDERS = ["sf0.01", "sf0.1"]
 
@@ -65,9 +66,9 @@ def test_price_quantile_ranks(spark, data_root, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_top_keywords_bounds(spark, data_root, folder):
     d = os.path.join(data_root, folder)
-    kw = (search.search_events(tables.tracker_events(spark, d))
-          .select(F.lower(F.trim(search.S.keyword(F.col("event_url")))).alias("k")).where(F.col("k").isNotNull()))
-    counts = Counter(r[0] for r in kw.collect())
+    urls = [r[0] for r in search.search_events(tables.tracker_events(spark, d)).select("event_url").collect()]
+    keywords = [B.search_facets(u, {})["keyword"] for u in urls]
+    counts = Counter(k.strip().lower() for k in keywords if k is not None)
     n = sum(counts.values())
     got = {r["keyword"]: r["count_estimate"] for r in search.approx_top_keywords_job(spark, d).collect()}
     assert {k for k, c in counts.items() if c >= 0.01 * n} <= set(got)

@@ -14,6 +14,7 @@ from beaconlake.functions.network import address_kind, ipv4_value
 from beaconlake.functions.referrals import referral_label, site_group
 from beaconlake.operators.geo import locate, locality_text, range_blocks
 from beaconlake.plans.beacons import beacon_params, resolve_user_ids
+from beaconlake.plans.search import approx_top_keywords
 from beaconlake.sources.log import preview
 
 
@@ -160,3 +161,10 @@ def test_bad_ranges_do_not_explode(spark):
                                     (167837696, 167903231, "A", None, "C")],
                                    "ip_start bigint, ip_end bigint, country string, subdivision string, city string")
     assert range_blocks(ranges).count() == 65536 + 1
+
+
+def test_top_keywords_trim_all_outer_white_space(spark):
+    # Made-up search URLs whose keywords carry outer tabs and spaces.
+    ev = spark.createDataFrame([("/cari/keywords_\tRumah%20Murah ",), ("/cari/keywords_rumah%20murah",),
+                                ("/cari/keywords_ x",)], "event_url string")
+    assert sorted(tuple(r) for r in approx_top_keywords(ev).collect()) == [("rumah murah", 2), ("x", 1)]
