@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconlake.functions import context as C
 from beaconlake.functions.fields import field
 from beaconlake.operators.graph import co_occurring_pairs, connected_components, weighted_pagerank
 from beaconlake.plans import tables

@@ -7,9 +7,8 @@ import os
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from beaconlake.operators.graph import co_occurring_pairs, connected_components, weighted_pagerank
+from beaconlake.operators.graph import co_occurring_pairs, connected_components
 from beaconlake.plans import graphs
 from tests import bruteforce as B
 
