@@ -168,3 +168,14 @@ def test_top_keywords_trim_all_outer_white_space(spark):
     ev = spark.createDataFrame([("/cari/keywords_\tRumah%20Murah ",), ("/cari/keywords_rumah%20murah",),
                                 ("/cari/keywords_ x",)], "event_url string")
     assert sorted(tuple(r) for r in approx_top_keywords(ev).collect()) == [("rumah murah", 2), ("x", 1)]
+
+
+def test_odd_context_entries_keep_their_siblings(spark):
+    # Made-up contexts: a number among the entries, a string where an object is expected, a null entry.
+    cases = {"number": {"data": [1, {"userId": "a"}]}, "nested": {"data": [{"userId": "b", "data": "x"}]},
+             "null": {"data": [None, {"data": {"userId": "c"}}]}, "array": [1, 2], "object": {"data": {"userId": "d"}}}
+    paths = {k: "/i?cx=" + base64.urlsafe_b64encode(json.dumps(v).encode()).decode().rstrip("=") for k, v in cases.items()}
+    log = spark.createDataFrame([(k, p) for k, p in paths.items()], "k string, path string")
+    got = {r["k"]: (r["n"], r["u"]) for r in C.with_context(log).select(
+        "k", F.size("_ctx").alias("n"), C.context_username("_ctx").alias("u")).collect()}
+    assert got == {"number": (2, "a"), "nested": (1, "b"), "null": (2, "c"), "array": (None, None), "object": (None, None)}
