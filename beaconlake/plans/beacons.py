@@ -94,8 +94,9 @@ def context_usernames_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accounts_by_username(accounts: DataFrame) -> DataFrame:
-    """Username -> the numerically smallest account id holding it."""
-    order = F.struct(F.col("id").try_cast("decimal(38,0)"), F.col("id"))
+    """Username -> the numerically smallest account id holding it (non-numeric ids only as a last resort)."""
+    number = F.col("id").try_cast("decimal(38,0)")
+    order = F.struct(number.isNull(), number, F.col("id"))
     return (accounts.where(F.col("username").isNotNull())
             .groupBy(F.col("username").alias("_acct_username"))
             .agg(F.min_by(F.col("id"), order).alias("_acct_id")))
