@@ -13,6 +13,8 @@ import argparse
 import importlib
 import pkgutil
 
+from pyspark.sql import SparkSession
+
 import beaconlake.plans as plans
 from beaconlake.session import build_session
 from beaconlake.sources.snapshots import write_snapshot
@@ -35,9 +37,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; omit under spark-submit")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
+    job = find_job(args.job)
+    existing = SparkSession.getActiveSession()
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
-    write_snapshot(find_job(args.job)(spark, args.data_dir), args.output)
-    spark.stop()
+    write_snapshot(job(spark, args.data_dir), args.output)
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":

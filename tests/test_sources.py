@@ -7,7 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from beaconlake.plans import beacons, extract, tables
+from beaconlake.__main__ import main
+from beaconlake.plans import beacons, extract, referrals, tables
 from beaconlake.sources.dimensions import load_accounts, load_listings, read_export_csv
 from beaconlake.sources.log import EVENTS_SCHEMA, LOG_COLUMNS, read_events, read_log, write_events
 from beaconlake.sources.snapshots import read_snapshot, write_snapshot
@@ -90,3 +91,11 @@ def test_snapshot_newest_run_per_key(spark):
     assert got == [("", 3), ("a", 10), ("a", 11), ("b", 2)]
     whole = sorted(r["v"] for r in read_snapshot(spark, folder).collect())
     assert whole == [10, 11]
+
+
+def test_command_line_runner_stores_a_snapshot(spark, sf_small):
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "agent_referrals")
+    main(["agent_referrals", sf_small, out])
+    expected = rows_of_spark(referrals.agent_referrals(tables.tracker_events(spark, sf_small)))
+    assert rows_of_spark(read_snapshot(spark, out)) == expected
+    assert spark.range(1).count() == 1
