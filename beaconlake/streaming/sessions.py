@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from beaconlake.functions.fields import field
 from beaconlake.session import ship_package
 from beaconlake.streaming.jobs import _timed_log
-from beaconlake.streaming.sinks import BATCH_COLUMN, run_upserts
+from beaconlake.streaming.sinks import newest_batch, run_upserts
 
 GAP_MICROS = 30 * 60 * 1_000_000
 
@@ -107,9 +107,7 @@ def stream_sessions(spark: SparkSession, source_dir: str, output: str, checkpoin
 def current_sessions(spark: SparkSession, output: str) -> DataFrame:
     """Final sessions plus the open sessions of each fingerprint's newest batch."""
     rows = spark.read.parquet(output)
-    newest = F.max(BATCH_COLUMN).over(Window.partitionBy("visitor_id"))
-    current = (rows.withColumn("_newest", newest)
-               .where(F.col("final") | (F.col(BATCH_COLUMN) == F.col("_newest")))
+    current = (newest_batch(rows, ["visitor_id"], keep=F.col("final"))
                .select("visitor_id", "start_us", "end_us", "lines", "events").dropDuplicates())
     return current.select("visitor_id", F.timestamp_micros("start_us").alias("session_start"),
                           F.timestamp_micros("end_us").alias("session_end"), "lines", "events")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -68,9 +68,22 @@ def run_upserts(df: DataFrame, output: str, checkpoint: str, interval: str | Non
     return _run(writer, interval)
 
 
+def newest_batch(rows: DataFrame, keys: Sequence[str], keep=None) -> DataFrame:
+    """Rows from the newest batch of their key (an aggregate joined back; keys may be NULL).
+
+    ``keep`` is an optional condition for rows to keep whatever their batch.
+    """
+    newest = rows.groupBy(*keys).agg(F.max(BATCH_COLUMN).alias("_newest"))
+    newest = newest.select(*[F.col(k).alias(f"_n_{k}") for k in keys], "_newest")
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_n_{k}"))
+    joined = rows.join(newest, cond, "inner")
+    current = F.col(BATCH_COLUMN) == F.col("_newest")
+    return (joined.where(current if keep is None else current | keep)
+            .drop("_newest", *[f"_n_{k}" for k in keys]))
+
+
 def latest_rows(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
     """Current result of an upsert sink: for each key, its row from the newest batch."""
-    rows = spark.read.parquet(output)
-    newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*keys))
-    return (rows.withColumn("_newest", newest).where(F.col(BATCH_COLUMN) == F.col("_newest"))
-            .drop("_newest", BATCH_COLUMN).dropDuplicates())
+    return newest_batch(spark.read.parquet(output), keys).drop(BATCH_COLUMN).dropDuplicates()
