@@ -56,11 +56,15 @@ def extract_events(log: DataFrame, ranges: DataFrame | None) -> DataFrame:
     )
 
 
-def extract_events_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extract the whole log of ``data_dir``, store it as the table's new content and read it back."""
+def extract_events_job(spark: SparkSession, data_dir: str, output: str | None = None,
+                       by_day: bool = False) -> DataFrame:
+    """Extract the whole log of ``data_dir``, store it as the table's new content and read it back.
+
+    ``by_day`` stores the hub partitioned by UTC day for partition pruning.
+    """
     output = output or work_dir(spark, "events")
     events = extract_events(tables.pixel_log(spark, data_dir), tables.ip_ranges(spark, data_dir))
-    write_events(events, output)
+    write_events(events, output, by_day=by_day)
     return read_events(spark, output)
 
 

@@ -32,14 +32,31 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return reader.format(fmt).load(path)
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """Read the events hub (a plain Parquet table or the current snapshot); a missing path raises."""
-    df = read_snapshot(spark, path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENTS_SCHEMA.fields])
+DAY_COLUMN = "event_date"
 
 
-def write_events(df: DataFrame, path: str) -> str:
-    """Store events as Parquet, replacing the previous content for readers (a new snapshot run)."""
+def read_events(spark: SparkSession, path: str, keep_day: bool = False) -> DataFrame:
+    """Read the events hub: a plain Parquet table or the current snapshot; a missing path raises.
+
+    A day-partitioned hub (``event_date=.../run=...``) takes each day's newest
+    run; filters on ``event_date`` (kept with ``keep_day``) prune partitions.
+    """
+    by_day = DAY_COLUMN in spark.read.parquet(path).columns
+    df = read_snapshot(spark, path, per=[DAY_COLUMN] if by_day else [])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENTS_SCHEMA.fields]
+    return df.select(*cols, DAY_COLUMN) if keep_day and by_day else df.select(*cols)
+
+
+def write_events(df: DataFrame, path: str, by_day: bool = False) -> str:
+    """Store events as Parquet, replacing the previous content for readers (a new snapshot run).
+
+    With ``by_day`` the table is partitioned by the UTC date of ``event_time``
+    (``event_date``), so date-bounded readers prune whole days.
+    """
+    if by_day:
+        micros_per_day = 86_400_000_000
+        day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / F.lit(micros_per_day)).cast("int"))
+        return write_snapshot(df.withColumn(DAY_COLUMN, day), path, partition_by=[DAY_COLUMN])
     return write_snapshot(df, path)
 
 

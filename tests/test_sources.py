@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -99,3 +101,16 @@ def test_command_line_runner_stores_a_snapshot(spark, sf_small):
     expected = rows_of_spark(referrals.agent_referrals(tables.tracker_events(spark, sf_small)))
     assert rows_of_spark(read_snapshot(spark, out)) == expected
     assert spark.range(1).count() == 1
+
+
+def test_day_partitioned_hub_reads_back_and_prunes(spark, sf_small):
+    folder = os.path.join(tempfile.mkdtemp(prefix="by-day-hub-"), "events")
+    flat = extract.extract_events_job(spark, sf_small)
+    by_day = extract.extract_events_job(spark, sf_small, output=folder, by_day=True)
+    assert by_day.columns == flat.columns
+    assert rows_of_spark(by_day) == rows_of_spark(flat)
+    day = read_events(spark, folder, keep_day=True).where(F.col("event_date") == F.lit("2026-03-02").cast("date"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        day.explain()
+    assert "PartitionFilters: [isnotnull(event_date" in out.getvalue()
