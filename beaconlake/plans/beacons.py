@@ -107,7 +107,9 @@ def with_user_id(log: DataFrame, accounts: DataFrame, keep_context: bool = False
 
     With ``keep_context`` the decoded context entries stay available as ``_ctx``.
     """
-    named = (C.with_context(log.withColumn("_uid", field(F.col("path"), "uid")))
+    with_uid = log.withColumn("_uid", field(F.col("path"), "uid"))
+    needed = None if keep_context else F.col("_uid").isNull()
+    named = (C.with_context(with_uid, only_if=needed)
              .withColumn("_username", F.when(F.col("_uid").isNull(), C.context_username("_ctx"))))
     if not keep_context:
         named = named.drop("_ctx")
