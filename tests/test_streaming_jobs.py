@@ -9,7 +9,9 @@ import time
 from pyspark.sql import functions as F
 
 from beaconlake.plans import extract, referrals, tables
+from beaconlake.sources.log import LOG_COLUMNS
 from beaconlake.streaming import jobs
+from beaconlake.streaming.sessions import stream_sessions
 from beaconlake.streaming.sinks import BATCH_COLUMN, latest_rows
 from tests.oracle import rows_of_spark
 
@@ -74,3 +76,29 @@ def test_upsert_read_takes_newest_batch_and_collapses_replays(spark):
     spark.createDataFrame(rows, f"k string, n int, {BATCH_COLUMN} bigint").write.parquet(folder)
     got = sorted(tuple(r) for r in latest_rows(spark, folder, ["k"]).collect())
     assert got == [("a", 3), ("b", 5)]
+
+
+def test_sessions_merge_when_a_late_line_bridges_them(spark):
+    root = tempfile.mkdtemp(prefix="stream-sessions-")
+    landing, out, ck = f"{root}/landing", f"{root}/out", f"{root}/ck"
+
+    def line(fp, minute, eid):
+        # Made-up beacon lines: fingerprint, receive minute after 2026-03-02 00:00 UTC, event id.
+        values = dict.fromkeys(LOG_COLUMNS, "-")
+        values["path"] = f"/i?e=se&fp={fp}&eid={eid}"
+        values["time"] = f"2026-03-02T{minute // 60:02d}:{minute % 60:02d}:00+00:00"
+        return tuple(values[c] for c in LOG_COLUMNS)
+
+    schema = ", ".join(f"{c} string" for c in LOG_COLUMNS)
+    arrivals = [
+        [line("a", 0, "e1"), line("a", 10, "e2"), line("a", 60, "e3"), line("b", 5, "x1")],  # a: 0-10 and 60
+        [line("a", 35, "e4"), line("a", 35, "e4"), line("b", 36, "x2")],  # late: a 35 bridges 10 and 60
+        [line("a", 200, "e5"), line("b", 66, "x3")],                       # b: 36 and 66 are exactly 30 apart
+    ]
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        result = stream_sessions(spark, landing, out, ck)
+    got = sorted((r["visitor_id"], r["session_start"].strftime("%H:%M"), r["session_end"].strftime("%H:%M"),
+                  r["lines"], r["events"]) for r in result.collect())
+    assert got == [("a", "00:00", "01:00", 5, 4), ("a", "03:20", "03:20", 1, 1),
+                   ("b", "00:05", "00:05", 1, 1), ("b", "00:36", "01:06", 2, 2)]
