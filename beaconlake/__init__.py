@@ -10,9 +10,11 @@ Layout:
 
 - ``functions``: column-expression builders (beacon fields, IPv4, times,
   base64 contexts, search facets, referral labels).
-- ``sources``: readers and sinks for the raw log, the hub and dimensions.
+- ``sources``: readers and sinks for the raw log, the hub and dimensions,
+  with append-only snapshot tables instead of overwrites.
 - ``operators``: DataFrame -> DataFrame building blocks (range join,
-  deduplication, sessions, graph algorithms, model fitting).
+  size-checked broadcasts, vocabulary lookup, top-k, exact percentiles,
+  ordered pairs, graph algorithms).
 - ``plans``: the batch jobs, each a function of ``(spark, data_dir)``.
 - ``streaming``: Structured Streaming versions of the jobs.
 """
