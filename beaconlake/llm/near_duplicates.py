@@ -7,15 +7,17 @@ that grows by round, so early rounds win; from round ``size`` on, round i
 throws all elements into coordinate i - size, so every coordinate is filled.
 Two sets agree in a coordinate with probability equal to their similarity.
 
-Sets that agree in a whole band are candidates. Equal sets are collapsed
-first, so a group of copies costs one row. In every bucket all sets are
-compared with the bucket's first; only sets still apart are then compared
-with each other. Every link is confirmed on the full sets.
+Sets that agree in a whole band share a bucket and are candidates. Equal sets
+are collapsed first, so a group of copies costs one row. A large bucket often
+holds the edits of one original, and a central set reaches most of them: all
+sets of a bucket are compared with its most central one, and only what is
+still apart then with each other, large buckets block by block. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,10 @@ from beaconlake.session import checkpoint_root, ship_package, table_path
 
 # Bands and coordinates per band: two sets with similarity 0.8 miss each other in 1 of 20,000 cases.
 BANDS, BAND_ROWS = 25, 5
+# Sets of one bucket that are compared by joining pairs; larger buckets are cut into blocks of this size.
+BLOCK_SETS = 128
+# Up to so many candidate pairs (16 bytes each), their ids are broadcast to fetch the texts.
+BROADCAST_PAIRS = 1_000_000
 
 
 def shingle_sets(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,11 +112,15 @@ def sketch_texts(df: DataFrame, keep: list[str], text: str, shingle: int, bands:
     return with_text_columns(df, text, keep, fields, compute)
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets share at least ``percent`` of their union."""
     ship_package(pairs.sparkSession)
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        ids = F.broadcast(ids)
+    texts = docs.join(ids, "id", "left_semi").distinct().checkpoint()
+    both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
 
     def compare(batches):
         for batch in batches:
@@ -127,6 +137,68 @@ def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> D
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, pairs.select("a", "b").schema)
 
 
+def _linked_in_blocks(members: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between the components of large buckets, found block against block without writing out pairs."""
+    id_type = members.schema["id"].dataType.simpleString()
+    blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
+    ids = members.groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("bands"))
+    texts = docs.join(ids, "id").distinct()
+    dealt = (members.withColumn("block", F.pmod(F.hash("id"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).join(texts, "id")
+             .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
+                     "id", "component", "text", "bands"))
+
+    def compare(group):
+        band, i, j = group[["band", "i", "j"]].iloc[0]
+        elements, at = shingle_sets(pa.array(group["text"], pa.string()), shingle)
+        ids, component, size = group["id"].to_numpy(), group["component"].to_numpy(), np.diff(at)
+        left, right = (np.flatnonzero(group["block"] == b) for b in (i, j))
+        bands = [set(b.tolist()) for b in group["bands"]]
+        found = []
+        for x in left.tolist():
+            fit = right[(component[right] != component[x]) & (100 * np.minimum(size[right], size[x])
+                                                              >= percent * np.maximum(size[right], size[x]))]
+            for y in fit[(fit > x) if i == j else slice(None)].tolist():
+                # A pair that meets in several buckets is compared in the first.
+                if component[x] == component[y] or min(bands[x] & bands[y]) != band:
+                    continue
+                shared = len(np.intersect1d(elements[at[x]:at[x + 1]], elements[at[y]:at[y + 1]], True))
+                if 100 * shared >= percent * (size[x] + size[y] - shared):
+                    found.append((ids[x], ids[y]))
+                    component[component == component[y]] = component[x]
+        return pd.DataFrame(found, columns=["src", "dst"])
+
+    ship_package(members.sparkSession)
+    return dealt.groupBy("band", "i", "j").applyInPandas(compare, f"src {id_type}, dst {id_type}")
+
+
+def _components(members: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of every set in ``members`` (``band``, ``id``, ``n_shingles``, ``degree``)."""
+    spark = members.sparkSession
+    nodes = members.select(F.col("id").alias("node")).distinct().checkpoint()
+    joined = nodes.withColumn("component", F.col("node"))
+    for central in (True, False):
+        rooted = members.join(joined, F.col("id") == F.col("node")).select("band", "id", "n_shingles", "degree", "component")
+        if central:
+            others = (rooted.groupBy("band")
+                      .agg(F.max(F.struct("degree", "id", "n_shingles", "component")).alias("o")).select("band", "o.*"))
+        else:
+            apart = (rooted.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"),
+                                                F.max("component").alias("high")).where("low <> high"))
+            rooted = rooted.join(apart.select("band", "size"), "band").checkpoint()
+            large = _linked_in_blocks(rooted.where(F.col("size") > BLOCK_SETS), docs, shingle, percent)
+            others = rooted = rooted.where(F.col("size") <= BLOCK_SETS)
+        others = others.select("band", F.col("id").alias("other"), F.col("n_shingles").alias("n"), F.col("component").alias("c"))
+        pairs = (rooted.join(others, "band").where("component <> c" if central else "component < c")
+                 .where(F.least("n_shingles", "n") * 100 >= F.greatest("n_shingles", "n") * percent)
+                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+        links = _linked(pairs, docs, shingle, percent).toDF("src", "dst")
+        if not central:
+            links = links.union(large)
+        joined = connected_components(spark, nodes, links.union(joined.select("component", "node")))
+    return joined
+
+
 def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5,
                     percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
@@ -134,37 +206,21 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     Texts whose sets share at least ``percent`` of their union are linked;
     ``component_id`` is the smallest id reachable over links. A text that is
     null or has no words links with nothing. Rows that repeat an id are one
-    document per text. ``kept`` marks the document that stands for its
-    component; rows without an id stand for themselves.
+    document, linked through any of its texts. ``kept`` marks the document
+    that stands for its component; rows without an id stand for themselves.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(df.sparkSession)
     docs = df.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
     sketched = sketch_texts(docs, ["id"], "text", shingle).checkpoint()
     # One id stands for each distinct set.
     sets = (sketched.where("n_shingles > 0 and id is not null").groupBy("key_a", "key_b")
             .agg(F.min(F.struct("id", "n_shingles", "bands")).alias("s")).select("key_a", "key_b", "s.*"))
-    buckets = (sets.select("id", "n_shingles", F.explode("bands").alias("band")))
-    leaders = buckets.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    members = buckets.join(leaders, "band").select("band", "id", "leader", "n_shingles").checkpoint()
-    texts = docs.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    stars = members.where("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    first = _linked(stars, texts, shingle, percent).checkpoint()
-    # Sets that hang on the same leader are together already; the others of a bucket are compared in pairs.
-    hung = first.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("root"))
-    rooted = members.join(hung, "id", "left").select("band", "id", "leader", "n_shingles",
-                                                     F.coalesce("root", "id").alias("root"))
-    apart = (rooted.groupBy("band").agg(F.count_distinct("root").alias("roots")).where("roots > 1").select("band"))
-    rooted = rooted.join(apart, "band", "left_semi")
-    x, y = (rooted.select("band", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "root", "n_shingles", "leader")])
-            for s in "ab")
-    crossed = (x.join(y, "band").where("id_a < id_b and root_a <> root_b and id_a <> leader_a")
-               .where(F.least("n_shingles_a", "n_shingles_b") * 100
-                      >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-               .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
-    links = first.union(_linked(crossed, texts, shingle, percent)).toDF("src", "dst")
-    joined = connected_components(spark, members.select(F.col("id").alias("node")), links)
-    of_set = (sets.select("key_a", "key_b", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
+    buckets = sets.select("id", "n_shingles", F.explode("bands").alias("band"))
+    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = buckets.join(shared, "band").checkpoint()
+    degree = members.groupBy("id").agg(F.sum("n").alias("degree"))
+    joined = _components(members.drop("n").join(degree, "id"), docs, shingle, percent)
+    of_set = (sets.select("key_a", "key_b", "id").join(joined, F.col("id") == F.col("node"), "left")
               .select("key_a", "key_b", F.coalesce("component", "id").alias("component_id")))
     found = sketched.select("id", "n_shingles", *[F.when(F.col("n_shingles") > 0, F.col(k)).alias(k)
                                                   for k in ("key_a", "key_b")])
