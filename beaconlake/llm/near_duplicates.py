@@ -29,8 +29,8 @@ from beaconlake.session import checkpoint_root, ship_package, table_path
 
 # Bands and coordinates per band: two sets with similarity 0.8 miss each other in 1 of 20,000 cases.
 BANDS, BAND_ROWS = 25, 5
-# Sets of one bucket that are compared by joining pairs; larger buckets are cut into blocks of this size.
-BLOCK_SETS = 128
+# Sets of one bucket that are compared by joining pairs; larger buckets are cut into blocks, two of which meet in a task.
+JOINED_SETS, BLOCK_SETS = 128, 1024
 # Up to so many candidate pairs (16 bytes each), their ids are broadcast to fetch the texts.
 BROADCAST_PAIRS = 1_000_000
 
@@ -186,8 +186,8 @@ def _components(members: DataFrame, docs: DataFrame, shingle: int, percent: int)
             apart = (rooted.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"),
                                                 F.max("component").alias("high")).where("low <> high"))
             rooted = rooted.join(apart.select("band", "size"), "band").checkpoint()
-            large = _linked_in_blocks(rooted.where(F.col("size") > BLOCK_SETS), docs, shingle, percent)
-            others = rooted = rooted.where(F.col("size") <= BLOCK_SETS)
+            large = _linked_in_blocks(rooted.where(F.col("size") > JOINED_SETS), docs, shingle, percent)
+            others = rooted = rooted.where(F.col("size") <= JOINED_SETS)
         others = others.select("band", F.col("id").alias("other"), F.col("n_shingles").alias("n"), F.col("component").alias("c"))
         pairs = (rooted.join(others, "band").where("component <> c" if central else "component < c")
                  .where(F.least("n_shingles", "n") * 100 >= F.greatest("n_shingles", "n") * percent)
