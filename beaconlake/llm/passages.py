@@ -24,7 +24,7 @@ from beaconlake.session import checkpoint_root, ship_package, table_path
 WINDOW = 13
 # Words of an anchor.
 ANCHOR_WORDS = 5
-# Stretches that one index holds on average.
+# Stretches per index at most, on average.
 SHARD_STRETCHES = 20_000
 
 
@@ -49,17 +49,27 @@ def _anchored(column: pa.Array, window: int):
 
 
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
+    """``id``, a 128-bit key of the text's words, their number, and the distinct anchors of every text."""
+
     def compute():
         def columns(column: pa.Array) -> list[pa.Array]:
-            _, _, _, anchor, row = _anchored(column, window)
-            new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])))[:len(anchor)]
-            ends = np.append(0, np.cumsum(np.bincount(row[new], minlength=len(column))))
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(anchor[new].view(np.int64)))]
+            words, first, _, anchor, row = _anchored(column, window)
+            count = np.diff(np.append(first, len(words)))
+            place = (np.arange(len(words)) - np.repeat(first, count)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            keys = []
+            for salt in (0, 0x5555555555555555):
+                total = np.append(np.uint64(0), np.cumsum(mix(words + place ^ np.uint64(salt))))
+                keys.append(pa.array((total[first + count] - total[first]).view(np.int64)))
+            ends = np.searchsorted(row, np.arange(len(column) + 1)).tolist()
+            distinct = [np.unique(anchor[x:y]) for x, y in zip(ends, ends[1:])]
+            ends = np.append(0, np.cumsum([len(x) for x in distinct]))
+            flat = np.concatenate(distinct) if distinct else anchor
+            return [*keys, pa.array(count), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))]
 
         return columns
 
-    listed = with_text_columns(docs, "text", ["id"], [StructField("anchors", ArrayType(LongType()))], compute)
-    return listed.select("id", F.explode("anchors").alias("anchor"))
+    fields = [StructField(n, LongType()) for n in ("key_a", "key_b", "n_words")] + [StructField("anchors", ArrayType(LongType()))]
+    return with_text_columns(docs, "text", ["id"], fields, compute)
 
 
 def _stretches(docs: DataFrame, window: int) -> DataFrame:
@@ -122,8 +132,8 @@ def _find_first(stretches: DataFrame, window: int) -> DataFrame:
         found = first_holders(list(group["words"]), group["id"].to_numpy(), window)
         return pd.DataFrame({"anchor": group["anchor"], "key": group["key"], "holders": found})
 
-    distinct = stretches.groupBy("anchor", "key").agg(F.min("id").alias("id"), F.first("words").alias("words")).checkpoint()
-    shards = max(1, distinct.count() // SHARD_STRETCHES)
+    distinct = stretches.groupBy("anchor", "key").agg(F.min("id").alias("id"), F.first("words").alias("words"))
+    shards = max(1, stretches.count() // SHARD_STRETCHES)
     return (distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")
             .applyInPandas(search, "anchor long, key long, holders array<long>"))
 
@@ -138,10 +148,15 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
     checkpoint_root(df.sparkSession)
     ship_package(df.sparkSession)
     docs = df.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    anchors = _anchors(docs.where("id is not null"), window)
-    shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
-    listed = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared"))
-    stretches = _stretches(docs.join(listed, "id"), window).checkpoint()
+    listed = _anchors(docs.where("id is not null"), window).checkpoint()
+    # A copy of an earlier text loses all its windows without a search, so only the first of equal texts goes on.
+    originals = listed.where(F.col("n_words") >= window).groupBy("key_a", "key_b").agg(F.min("id").alias("original"))
+    traced = listed.select("id", "key_a", "key_b").join(originals, ["key_a", "key_b"])
+    copies = traced.where("original < id").select("id").distinct().withColumn("copy", F.lit(True))
+    anchors = (listed.join(copies, "id", "left_anti").select("id", F.explode("anchors").alias("anchor")))
+    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    searched = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared"))
+    stretches = _stretches(docs.join(searched, "id"), window).checkpoint()
     found = stretches.select("id", "start", "anchor", "key").join(_find_first(stretches, window), ["anchor", "key"])
     # Only windows that an earlier document holds matter.
     gone = (found.select("id", F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull()).alias("at"))
@@ -150,10 +165,10 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
     def keep(frames):
         for frame in frames:
             out = []
-            for content, windows in zip(frame["text"], frame["windows"]):
+            for content, windows, copy in zip(frame["text"], frame["windows"], frame["copy"]):
                 words = content.encode().split() if content else []
-                kept = words
-                if windows is not None and len(windows):
+                kept = [] if copy and len(words) >= window else words
+                if kept and windows is not None and len(windows):
                     covered = np.zeros(len(words) + 1, np.int64)
                     at = np.unique(windows)
                     at = at[at + window <= len(words)]
@@ -163,7 +178,8 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
                 out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             yield pd.concat([frame[["id"]].reset_index(drop=True), pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])], axis=1)
 
-    return (docs.join(gone, "id", "left").select("id", "text", "windows")
+    marks = gone.join(copies, "id", "full")
+    return (docs.join(marks, "id", "left").select("id", "text", "windows", F.coalesce("copy", F.lit(False)).alias("copy"))
             .mapInPandas(keep, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", doc_id))
 
 
