@@ -21,7 +21,10 @@ class Bits:
 
 
 class FMIndex:
-    """Index of ``text`` for patterns of at most ``depth`` symbols; suffixes are sorted only so far."""
+    """Index of ``text`` for patterns of at most ``depth`` symbols; suffixes are sorted only so far.
+
+    ``text`` must end with a symbol that no pattern holds.
+    """
 
     def __init__(self, text: np.ndarray, depth: int):
         n = len(text)

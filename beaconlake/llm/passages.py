@@ -23,7 +23,7 @@ from beaconlake.session import checkpoint_root, ship_package, table_path
 
 WINDOW = 13
 # Words of an anchor.
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 3
 # Stretches per index at most, on average.
 SHARD_STRETCHES = 20_000
 

@@ -20,11 +20,11 @@ from beaconlake.session import table_path
 # Words of a window that must not occur twice, and the percentage of words in repeated windows that fails a text.
 REPEAT_WORDS, MAX_REPEAT_PERCENT = 5, 20
 MIN_WORDS = 10
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 # Hash buckets of the two multinomials, and trusted texts at most that the target one is fitted on.
 BUCKETS, TRUSTED_DOCS = 10_000, 5_000
 # Least mean log-likelihood ratio per n-gram.
-THRESHOLD = -0.04
+THRESHOLD = -0.08
 
 
 def _repeated_words(windows: Column, size: int) -> Column:
@@ -47,8 +47,8 @@ def with_rules(df: DataFrame, text: str = "text") -> DataFrame:
     fails. A column with the name of a result is replaced.
     """
     t = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    words = F.array_remove(F.split(t, SPACES), "")
-    hashed = df.withColumn("__hashes", F.transform(words, lambda w: F.xxhash64(w)))
+    hashed = (df.withColumn("__words", F.array_remove(F.split(t, SPACES), ""))
+              .withColumn("__hashes", F.transform("__words", lambda w: F.xxhash64(w))))
     lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     h, n = F.col("__hashes"), F.size("__hashes")
     ahead = lambda i, k: F.get(h, i + k)
@@ -60,15 +60,15 @@ def with_rules(df: DataFrame, text: str = "text") -> DataFrame:
               .withColumn("__unique", F.size(F.array_distinct("__windows")) == F.size("__windows")))
     return (staged
             .withColumn("n_words", n.cast("long"))
-            .withColumn("word_chars", F.length(F.translate(t, " \t\n\x0b\x0c\r", "")).cast("long"))
-            .withColumn("n_symbols", (F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).cast("long"))
+            .withColumn("word_chars", F.length(F.array_join("__words", "")).cast("long"))
+            .withColumn("n_symbols", F.regexp_count(t, F.lit(SYMBOLS)).cast("long"))
             .withColumn("n_dup_lines", (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"))
             .withColumn("n_repeat_words", F.when(F.col("__unique"), F.lit(0)).otherwise(
                 _repeated_words(F.col("__windows"), REPEAT_WORDS)).cast("long"))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
             .withColumn("grams", F.concat(single, pairs))
-            .drop("__hashes", "__windows", "__unique"))
+            .drop("__words", "__hashes", "__windows", "__unique"))
 
 
 def gram_weights(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> list[float]:

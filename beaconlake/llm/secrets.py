@@ -97,7 +97,8 @@ def scan_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     named ``secret_spans`` is replaced.
     """
     t = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    known = [F.filter(_spans(t, k, pattern, group), lambda s, n=least: F.length(s["value"]) >= n)
+    long_enough = lambda least: lambda s: F.length(s["value"]) >= least
+    known = [F.filter(_spans(t, k, pattern, group), long_enough(least))
              for k, (_, pattern, group, least) in enumerate(SHAPES)]
     found = df.withColumn("__known", _plain(F.concat(*known))).withColumn("__strings", _spans(t, len(SHAPES), CANDIDATE))
     random = F.filter("__strings", lambda s: (
@@ -135,7 +136,8 @@ def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by known shape, a digest of those spans, and all spans."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     spans = F.col("secret_spans")
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{shape[0]}")
+    of_kind = lambda k: lambda s: s["kind"] == k
+    counts = [F.size(F.filter(spans, of_kind(k))).cast("long").alias(f"n_{shape[0]}")
               for k, shape in enumerate(SHAPES)]
     base = F.filter(spans, lambda s: s["kind"] < len(SHAPES))
     return scan_secrets(docs.select("doc_id", "text")).select(
