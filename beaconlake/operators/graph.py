@@ -146,4 +146,6 @@ def weighted_pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.
                   .agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).collect()[0][0])
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
     return ranks.join(nodes, "node").select("node", "rank", "degree")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconlake.operators.sizing import broadcast_if_small
+from beaconlake.session import checkpoint_root
 
 # Largest number of distinct values of one group that may be sorted in one task.
 WINDOW_VALUES = 1_000_000
@@ -32,6 +33,9 @@ def _cumulative_by_window(counts: DataFrame, keys: list[str], value: str) -> Dat
 def _cumulative_by_ranges(counts: DataFrame, keys: list[str], value: str, partitions: int) -> DataFrame:
     ranged = (counts.repartitionByRange(partitions, *[F.col(k).asc_nulls_first() for k in keys], F.col(value).asc())
               .withColumn("_part", F.spark_partition_id()))
+    # Both branches below must see the same partition numbers, so the ranged rows are stored once.
+    checkpoint_root(counts.sparkSession)
+    ranged = ranged.checkpoint()
     slices = ranged.groupBy("_part", *keys).agg(F.sum("_c").alias("_slice"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_slice").over(before), F.lit(0))).drop("_slice")

@@ -308,13 +308,13 @@ def validate_log_lines(log: DataFrame) -> DataFrame:
     return failed_checks(log).where(F.size("reasons") > 0).select("path", "ip", "time", "reasons")
 
 
-def validate_log_lines_job(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Write failing lines with their reasons to ``quarantine`` and return them.
-
-    Passing lines go on unchanged through :func:`split_valid_lines`.
-    """
-    quarantine = quarantine or work_dir(spark, "quarantine")
-    write_snapshot(validate_log_lines(tables.pixel_log(spark, data_dir)), quarantine)
+def validate_log_lines_job(spark: SparkSession, data_dir: str, quarantine: str | None = None,
+                           passed: str | None = None) -> DataFrame:
+    """Write failing lines with their reasons to ``quarantine``, the others unchanged to ``passed``; return the failing ones."""
+    quarantine, passed = quarantine or work_dir(spark, "quarantine"), passed or work_dir(spark, "valid-lines")
+    valid, failing = split_valid_lines(tables.pixel_log(spark, data_dir))
+    write_snapshot(valid, passed)
+    write_snapshot(failing, quarantine)
     return read_snapshot(spark, quarantine)
 
 

@@ -72,15 +72,15 @@ def rebuild_days(spark: SparkSession, log: DataFrame, ranges: DataFrame, table:
     """Re-extract the chosen UTC ``days`` and replace only those days of ``table``.
 
     ``table`` is a snapshot table partitioned by ``event_date``: the new rows
-    land as a new run of just those days, and a day's newest run is its
-    content, so other days keep their rows and running twice gives the same
-    table. Nothing is deleted.
+    land as a new run that replaces just those days, so other days keep their
+    rows, a day without log lines becomes empty and running twice gives the
+    same table. Nothing is deleted.
     """
     fresh = (extract_events(log, ranges)
              .withColumn("event_date", utc_date(F.col("event_time")))
              .where(F.col("event_date").isin(list(days))))
-    write_snapshot(fresh, table, partition_by=["event_date"])
-    return read_snapshot(spark, table, per=["event_date"]).select(*EVENT_COLUMNS, "event_date")
+    write_snapshot(fresh, table, partition_by=["event_date"], replaces=list(days))
+    return read_snapshot(spark, table).select(*EVENT_COLUMNS, "event_date")
 
 
 def rebuild_events_days_job(spark: SparkSession, data_dir: str, days: list | None = None,

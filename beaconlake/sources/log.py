@@ -41,8 +41,8 @@ def read_events(spark: SparkSession, path: str, keep_day: bool = False) -> DataF
     A day-partitioned hub (``event_date=.../run=...``) takes each day's newest
     run; filters on ``event_date`` (kept with ``keep_day``) prune partitions.
     """
-    by_day = DAY_COLUMN in spark.read.parquet(path).columns
-    df = read_snapshot(spark, path, per=[DAY_COLUMN] if by_day else [])
+    df = read_snapshot(spark, path)
+    by_day = DAY_COLUMN in df.columns
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENTS_SCHEMA.fields]
     return df.select(*cols, DAY_COLUMN) if keep_day and by_day else df.select(*cols)
 

@@ -1,26 +1,28 @@
 """Append-only table snapshots: replace a table's content without deleting files.
 
-Every write adds a new ``run=<id>`` partition; run ids sort by time. Readers
-see only the newest run, or, for a table partitioned by a key such as the
-event day, the newest run of each key. A write therefore replaces the
-previous content (of the whole table, or of just the keys it writes) for
-every reader, while jobs never delete files at a path they were given;
-removing superseded runs is left to the table's retention policy.
-
-Finding the newest runs reads only partition values, and the result is a
-small table joined back on partition columns, so unused runs are pruned.
+Every write adds a new ``run=<id>`` partition and, once it is complete,
+publishes the run with one row in the table's ``_runs`` folder: its id, its
+schema and the keys (such as days) that it replaces. Readers look up the
+published runs first, so a write that failed half-way is never read, an
+empty write empties the table or its keys, and superseded runs are pruned by
+literal partition filters. Removing old runs is left to the table's
+retention policy; jobs never delete files at a path they were given.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 RUN_COLUMN = "run"
+RUNS_FOLDER = "_runs"
 
 
 def new_run_id() -> str:
@@ -28,26 +30,40 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Append ``df`` as a new run of the table at ``path``; returns the run id."""
+def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), replaces: Sequence | None = None) -> str:
+    """Append ``df`` as a new run of the table at ``path``; returns the run id.
+
+    The run replaces the whole table or, with ``replaces``, only the rows
+    whose first partition column has one of these values, even if it brings
+    no rows for them.
+    """
     run = new_run_id()
     (df.withColumn(RUN_COLUMN, F.lit(run)).write.mode("append")
      .partitionBy(*partition_by, RUN_COLUMN).parquet(path))
+    key = partition_by[0] if replaces is not None else None
+    published = [(run, df.schema.json(), key, None if replaces is None else [str(v) for v in replaces])]
+    (df.sparkSession.createDataFrame(published, "run string, schema string, key string, replaces array<string>")
+     .coalesce(1).write.mode("append").parquet(f"{path}/{RUNS_FOLDER}"))
     return run
 
 
-def read_snapshot(spark: SparkSession, path: str, per: Sequence[str] = ()) -> DataFrame:
-    """The current content of a snapshot table (a plain Parquet table is returned as it is).
-
-    With ``per`` (partition columns), each key's newest run is current.
-    """
-    df = spark.read.parquet(path)
-    if RUN_COLUMN not in df.columns:
-        return df
-    runs = df.select(*per, RUN_COLUMN).distinct()
-    newest = (runs.groupBy(*per) if per else runs.groupBy()).agg(F.max(RUN_COLUMN).alias("_newest"))
-    newest = newest.select(*[F.col(c).alias(f"_k_{c}") for c in per], "_newest")
-    cond = F.col(RUN_COLUMN) == F.col("_newest")
-    for c in per:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-    return df.join(F.broadcast(newest), cond, "left_semi").drop(RUN_COLUMN)
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a snapshot table (a plain Parquet table is returned as it is)."""
+    try:
+        runs = spark.read.parquet(f"{path}/{RUNS_FOLDER}").orderBy(F.col("run").desc()).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.parquet(path)
+    schema = StructType.fromJson(json.loads(runs[0]["schema"]))
+    current, newer = F.lit(False), []
+    for r in runs:
+        # Keys that a newer run replaced are no longer taken from this one.
+        valid = F.col(RUN_COLUMN) == r["run"]
+        if newer:
+            valid = valid & ~F.coalesce(F.col(key).cast("string").isin(newer), F.lit(False))
+        current = current | valid
+        if r["replaces"] is None:
+            break
+        key, newer = r["key"], newer + r["replaces"]
+    return spark.read.schema(StructType([*schema, StructField(RUN_COLUMN, StringType())])).parquet(path).where(current).drop(RUN_COLUMN)

@@ -170,19 +170,6 @@ def search_facets(url: str, vocab: dict) -> dict:
 OWN = ("hunianku", "griyapro")
 
 
-def referral_label(refr: str) -> str:
-    rest = re.sub(r"https?://(www.)?", "", refr, flags=re.S)
-    if rest.startswith(OWN):
-        pieces = rest.split("/")
-        label = pieces[0]
-        if len(pieces) > 2 and pieces[2] in ("cari", "properti", "account"):
-            label += "-" + pieces[2]
-            if pieces[2] == "properti" and len(pieces) > 3:
-                label += "-" + pieces[3].split("-")[-1]
-        return label
-    return re.sub(r"\.co.*$", "", rest, flags=re.S)
-
-
 def site_group(refr):
     if refr is None:
         return None

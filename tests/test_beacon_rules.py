@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from beaconlake.functions import context as C
 from beaconlake.plans import beacons
 from tests import bruteforce as B
 from tests.oracle import rows_of_spark
@@ -106,3 +109,17 @@ def test_device_user_links(spark, data_root, folder):
             agg[pair] = (n + 1, lo, hi)
     expected = Counter((k[0], k[1], *v) for k, v in agg.items())
     assert rows_of_spark(beacons.device_user_links_job(spark, d)) == expected
+
+
+@pytest.mark.parametrize("text, entries", [
+    ('{"data":[{"userId":"u1"}]}', 1),
+    ('{"data":[{"userId":"u1"}]} junk', 0),
+    ('{"data":[{"userId":"u1"}]},{"data":[]}', 0),
+    ("{'data':[{'userId':'u1'}]}", 0),
+])
+def test_context_must_be_one_strict_json_value(spark, text, entries):
+    # Made up for the test: contexts with text that no collector should accept.
+    cx = base64.urlsafe_b64encode(text.encode()).decode().rstrip("=")
+    line = spark.createDataFrame([(f"/i?e=pv&cx={cx}",)], "path string")
+    got = C.with_context(line).select(F.coalesce(F.size(F.array_compact("_ctx")), F.lit(0))).collect()[0][0]
+    assert max(got, 0) == entries

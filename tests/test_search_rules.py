@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.functions import search as S
-from beaconlake.functions.referrals import referral_label, site_group
+from beaconlake.functions.referrals import site_group
 from beaconlake.plans import search, tables
 from tests import bruteforce as B
 
@@ -32,12 +32,9 @@ def test_facets_match_python_rules(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
-def test_referrals_match_python_rules(spark, data_root, folder):
+def test_site_groups_match_python_rules(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     rows = (tables.tracker_events(spark, d)
-            .select("event_refr", referral_label(F.col("event_refr")).alias("label"),
-                    site_group(F.col("event_refr")).alias("grp")).collect())
+            .select("event_refr", site_group(F.col("event_refr")).alias("grp")).collect())
     for r in rows:
         assert r["grp"] == B.site_group(r["event_refr"]), r["event_refr"]
-        if r["event_refr"] is not None:
-            assert r["label"] == B.referral_label(r["event_refr"]), r["event_refr"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -87,10 +88,11 @@ def test_rebuild_days_is_repeatable_and_local(spark, sf_small):
 
 def test_snapshot_newest_run_per_key(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="snap-"), "t")
-    write_snapshot(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int"), folder, ["k"])
-    write_snapshot(spark.createDataFrame([("a", 10), ("a", 11)], "k string, v int"), folder, ["k"])
-    got = sorted((r["k"] or "", r["v"]) for r in read_snapshot(spark, folder, per=["k"]).collect())
+    write_snapshot(spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 4)], "k string, v int"), folder, ["k"])
+    write_snapshot(spark.createDataFrame([("a", 10), ("a", 11)], "k string, v int"), folder, ["k"], replaces=["a", "c"])
+    got = sorted((r["k"] or "", r["v"]) for r in read_snapshot(spark, folder).collect())
     assert got == [("", 3), ("a", 10), ("a", 11), ("b", 2)]
+    write_snapshot(spark.createDataFrame([("a", 10), ("a", 11)], "k string, v int"), folder, ["k"])
     whole = sorted(r["v"] for r in read_snapshot(spark, folder).collect())
     assert whole == [10, 11]
 
@@ -113,4 +115,25 @@ def test_day_partitioned_hub_reads_back_and_prunes(spark, sf_small):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         day.explain()
-    assert "PartitionFilters: [isnotnull(event_date" in out.getvalue()
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ = ", out.getvalue())
+
+
+def test_empty_write_replaces_the_content_and_keeps_the_schema(spark, tmp_path):
+    folder = str(tmp_path / "t")
+    rows = spark.createDataFrame([("a", 1)], "k string, v int")
+    write_snapshot(rows, folder)
+    write_snapshot(rows.limit(0), folder)
+    got = read_snapshot(spark, folder)
+    assert got.columns == ["k", "v"] and got.count() == 0
+
+
+def test_unpublished_run_is_never_read(spark, tmp_path):
+    folder = str(tmp_path / "t")
+    rows = spark.createDataFrame([("a", 1)], "k string, v int")
+    write_snapshot(rows, folder)
+    # A write that broke off left files, but no entry among the published runs.
+    rows.selectExpr("k", "v + 1 as v", "'9999' as run").write.mode("append").partitionBy("run").parquet(folder)
+    got = read_snapshot(spark, folder)
+    assert [tuple(r) for r in got.collect()] == [("a", 1)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run" in plan and "IN" not in plan.split("PartitionFilters")[0]
