@@ -113,8 +113,10 @@ def test_day_partitioned_hub_reads_back_and_prunes(spark, sf_small):
     assert rows_of_spark(by_day) == rows_of_spark(flat)
     day = read_events(spark, folder, keep_day=True).where(F.col("event_date") == F.lit("2026-03-02").cast("date"))
     out = io.StringIO()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     with contextlib.redirect_stdout(out):
         day.explain()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ = ", out.getvalue())
 
 
