@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from beaconlake.functions.fields import field
 from beaconlake.session import ship_package
 from beaconlake.streaming.jobs import _timed_log
-from beaconlake.streaming.sinks import newest_batch, run_upserts
+from beaconlake.streaming.sinks import BATCH_BYTES, newest_batch, run_upserts
 
 GAP_MICROS = 30 * 60 * 1_000_000
 
@@ -92,10 +92,10 @@ def _sessionize(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def stream_sessions(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                    interval: str | None = None) -> DataFrame:
+                    interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Sessionize arriving log lines per fingerprint and return the current sessions."""
     ship_package(spark)
-    lines = (_timed_log(spark, source_dir)
+    lines = (_timed_log(spark, source_dir, batch_bytes)
              .withColumn("fp", field(F.col("path"), "fp")).where(F.col("fp").isNotNull())
              .select("fp", "t", F.unix_micros("t").alias("t_us"), field(F.col("path"), "eid").alias("eid")))
     sessions = lines.groupBy("fp").applyInPandasWithState(

@@ -25,12 +25,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "_batch_id"
+# Input of one micro-batch at most.
+BATCH_BYTES = 64 << 30
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, fmt: str = "parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """New files of ``source_dir`` as a stream, oldest first, with an explicit schema."""
-    return (spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", max_files_per_trigger)
+                batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """New files of ``source_dir`` as a stream, oldest first, with an explicit schema.
+
+    A micro-batch takes files up to ``batch_bytes``, at least one.
+    """
+    return (spark.readStream.schema(schema).format(fmt).option("maxBytesPerTrigger", batch_bytes)
             .option("latestFirst", False).load(source_dir))
 
 
