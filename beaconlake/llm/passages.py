@@ -73,9 +73,13 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _stretches(docs: DataFrame, window: int) -> DataFrame:
-    """Runs of windows with one shared anchor: ``id``, ``start``, ``anchor``, the ``words`` and a key of them."""
+    """Runs of windows with one shared anchor: ``id``, ``start``, ``anchor``, a ``key`` of the words and the ``words``.
+
+    The words stand at the first of a task's equal stretches only; the others hold null.
+    """
 
     def cut(batches):
+        sent = set()
         for batch in batches:
             for part in slices(batch, 1) if batch.num_rows else ():
                 words, first, at, anchor, row = _anchored(part.column(1), window)
@@ -93,10 +97,18 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
                 ends = np.append(0, np.cumsum(size))
                 flat = words[np.repeat(at[new] - ends[:-1], size) + np.arange(ends[-1])]
                 total = np.append(np.uint64(0), np.cumsum(mix(flat + (np.arange(ends[-1]) - np.repeat(ends[:-1], size)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))))
+                key = (total[ends[1:]] - total[ends[:-1]]).view(np.int64)
+                fresh = np.zeros(len(key), bool)
+                for k, i in zip(*(x.tolist() for x in np.unique(key, return_index=True))):
+                    if k not in sent:
+                        sent.add(k)
+                        fresh[i] = True
+                kept_ends = np.append(0, np.cumsum(np.where(fresh, size, 0)))
+                words_once = pa.ListArray.from_arrays(pa.array(kept_ends, pa.int32(), mask=np.append(~fresh, False)),
+                                                      pa.array(flat[np.repeat(fresh, size)].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(row[new])), pa.array(at[new] - first[row[new]]), pa.array(anchor[new].view(np.int64)),
-                     pa.array((total[ends[1:]] - total[ends[:-1]]).view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))],
+                     pa.array(key), words_once],
                     names=["id", "start", "anchor", "key", "words"])
 
     return docs.select("id", "text", "shared").mapInArrow(cut, "id long, start long, anchor long, key long, words array<long>")
@@ -128,13 +140,16 @@ def first_holders(words: list[np.ndarray], ids: np.ndarray, window: int) -> list
 def _find_first(stretches: DataFrame, window: int) -> DataFrame:
     """``anchor``, ``key`` and, per window, the first document, for every distinct stretch."""
 
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        found = first_holders(list(group["words"]), group["id"].to_numpy(), window)
+    def search(firsts: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+        group = firsts.merge(texts.drop_duplicates(["anchor", "key"]), on=["anchor", "key"])
+        found = first_holders(list(group["words"]), group["id"].to_numpy(), window) if len(group) else []
         return pd.DataFrame({"anchor": group["anchor"], "key": group["key"], "holders": found})
 
-    distinct = stretches.groupBy("anchor", "key").agg(F.min("id").alias("id"), F.first("words").alias("words"))
-    shards = max(1, stretches.count() // SHARD_STRETCHES)
-    return (distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")
+    texts = stretches.where("words is not null")
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, texts.count() // SHARD_STRETCHES))).alias("shard")
+    # Ids are reduced before they move, and words move once.
+    firsts = stretches.groupBy("anchor", "key").agg(F.min("id").alias("id")).select(shard, "anchor", "key", "id")
+    return (firsts.groupBy("shard").cogroup(texts.select(shard, "anchor", "key", "words").groupBy("shard"))
             .applyInPandas(search, "anchor long, key long, holders array<long>"))
 
 
