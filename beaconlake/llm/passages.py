@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField
 
 from beaconlake.llm.fm_index import FMIndex
 from beaconlake.llm.texts import IS_SPACE, buffers, hash_runs, mix, runs, slices, with_text_columns
-from beaconlake.session import checkpoint_root, ship_package, table_path
+from beaconlake.session import ship_package, table_path, work_dir
 
 WINDOW = 13
 # Words of an anchor.
@@ -28,16 +28,27 @@ ANCHOR_WORDS = 3
 SHARD_STRETCHES = 20_000
 
 
-def _anchored(column: pa.Array, window: int):
-    """Word hashes, the first word of each text, and start, anchor and text of every window."""
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read again; columnar and compressed, unlike a checkpoint."""
+    path = work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _hashed_words(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """Bytes of a column; start, end and text of each word in them; and the words' hashes."""
     data, offsets = buffers(column)
     start, end, row = runs(~IS_SPACE[data], offsets)
-    words = hash_runs(data, start, end)
-    count = np.bincount(row, minlength=len(column))
+    return data, start, end, row, hash_runs(data, start, end)
+
+
+def _anchored(words: np.ndarray, row: np.ndarray, texts: int, window: int):
+    """The first word of each text, and start, anchor and text of every window."""
+    count = np.bincount(row, minlength=texts)
     first = np.cumsum(count) - count
     if len(words) < window:
         none = np.zeros(0, np.int64)
-        return words, first, none, none.astype(np.uint64), none
+        return first, none, none.astype(np.uint64), none
     group = words[:len(words) - ANCHOR_WORDS + 1].copy()
     for k in range(1, ANCHOR_WORDS):
         group = mix(group * np.uint64(31) + words[k:len(words) - ANCHOR_WORDS + 1 + k])
@@ -45,7 +56,7 @@ def _anchored(column: pa.Array, window: int):
     for k in range(1, window - ANCHOR_WORDS + 1):
         np.minimum(anchor, group[k:k + len(anchor)], out=anchor)
     at = np.flatnonzero(row[:len(anchor)] == row[window - 1:])
-    return words, first, at, anchor[at], row[at]
+    return first, at, anchor[at], row[at]
 
 
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
@@ -53,7 +64,8 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
 
     def compute():
         def columns(column: pa.Array) -> list[pa.Array]:
-            words, first, _, anchor, row = _anchored(column, window)
+            _, _, _, row, words = _hashed_words(column)
+            first, _, anchor, row = _anchored(words, row, len(column), window)
             count = np.diff(np.append(first, len(words)))
             place = (np.arange(len(words)) - np.repeat(first, count)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             keys = []
@@ -82,7 +94,8 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
         sent = set()
         for batch in batches:
             for part in slices(batch, 1) if batch.num_rows else ():
-                words, first, at, anchor, row = _anchored(part.column(1), window)
+                data, begin, end, row, words = _hashed_words(part.column(1))
+                first, at, anchor, row = _anchored(words, row, part.num_rows, window)
                 listed = part.column(2)
                 shared = np.zeros(len(at), bool)
                 ends = np.searchsorted(row, np.arange(part.num_rows + 1))
@@ -103,15 +116,14 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
                     if k not in sent:
                         sent.add(k)
                         fresh[i] = True
-                kept_ends = np.append(0, np.cumsum(np.where(fresh, size, 0)))
-                words_once = pa.ListArray.from_arrays(pa.array(kept_ends, pa.int32(), mask=np.append(~fresh, False)),
-                                                      pa.array(flat[np.repeat(fresh, size)].view(np.int64)))
+                low, high, data = begin[at[new]].tolist(), end[at[new] + size - 1].tolist(), data.tobytes()
+                words_once = pa.array([data[x:y] if f else None for x, y, f in zip(low, high, fresh.tolist())], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(row[new])), pa.array(at[new] - first[row[new]]), pa.array(anchor[new].view(np.int64)),
                      pa.array(key), words_once],
                     names=["id", "start", "anchor", "key", "words"])
 
-    return docs.select("id", "text", "shared").mapInArrow(cut, "id long, start long, anchor long, key long, words array<long>")
+    return docs.select("id", "text", "shared").mapInArrow(cut, "id long, start long, anchor long, key long, words binary")
 
 
 def first_holders(words: list[np.ndarray], ids: np.ndarray, window: int) -> list[np.ndarray]:
@@ -142,7 +154,9 @@ def _find_first(stretches: DataFrame, window: int) -> DataFrame:
 
     def search(firsts: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
         group = firsts.merge(texts.drop_duplicates(["anchor", "key"]), on=["anchor", "key"])
-        found = first_holders(list(group["words"]), group["id"].to_numpy(), window) if len(group) else []
+        _, _, _, row, words = _hashed_words(pa.array(group["words"].tolist(), pa.binary()))
+        parts = np.split(words, np.searchsorted(row, np.arange(1, len(group))))
+        found = first_holders(parts, group["id"].to_numpy(), window) if len(group) else []
         return pd.DataFrame({"anchor": group["anchor"], "key": group["key"], "holders": found})
 
     texts = stretches.where("words is not null")
@@ -160,10 +174,9 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
     id. Kept words are joined by single spaces. A null text has no words and
     gives an empty one; rows without an id lose nothing. Ids are whole numbers.
     """
-    checkpoint_root(df.sparkSession)
     ship_package(df.sparkSession)
     docs = df.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    listed = _anchors(docs.where("id is not null"), window).checkpoint()
+    listed = _stored(_anchors(docs.where("id is not null"), window), "anchors")
     # A copy of an earlier text loses all its windows without a search, so only the first of equal texts goes on.
     originals = listed.where(F.col("n_words") >= window).groupBy("key_a", "key_b").agg(F.min("id").alias("original"))
     traced = listed.select("id", "key_a", "key_b").join(originals, ["key_a", "key_b"])
@@ -171,7 +184,7 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
     anchors = (listed.join(copies, "id", "left_anti").select("id", F.explode("anchors").alias("anchor")))
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     searched = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared"))
-    stretches = _stretches(docs.join(searched, "id"), window).checkpoint()
+    stretches = _stored(_stretches(docs.join(searched, "id"), window), "stretches")
     found = stretches.select("id", "start", "anchor", "key").join(_find_first(stretches, window), ["anchor", "key"])
     # Only windows that an earlier document holds matter.
     gone = (found.select("id", F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull()).alias("at"))
