@@ -15,7 +15,7 @@ from beaconlake.functions.fields import field, parse_offset_time, utc_date
 from beaconlake.operators.geo import locate, locality_text
 from beaconlake.plans import tables
 from beaconlake.session import work_dir
-from beaconlake.sources.log import EVENT_COLUMNS, read_events, write_events
+from beaconlake.sources.log import EVENT_COLUMNS, read_events, read_json_log, write_events
 from beaconlake.sources.snapshots import read_snapshot, write_snapshot
 
 # Hub column <- beacon parameter, in hub order.
@@ -99,3 +99,17 @@ def rebuild_events_days_job(spark: SparkSession, data_dir: str, days: list | Non
     hub = tables.tracker_events(spark, data_dir)
     write_snapshot(hub.withColumn("event_date", utc_date(F.col("event_time"))), table, partition_by=["event_date"])
     return rebuild_days(spark, log, ranges, table, days)
+
+
+def extract_json_logs(spark: SparkSession, folder: str, ranges: DataFrame, output: str | None = None,
+                      rejected: str | None = None) -> DataFrame:
+    """Build the hub from a folder of JSON-lines files and store it at ``output``.
+
+    Lines that are not one complete JSON object are stored with their text at
+    ``rejected``; blank lines are skipped.
+    """
+    log, broken = read_json_log(spark, folder)
+    write_snapshot(broken, rejected or work_dir(spark, "rejected-lines"))
+    output = output or work_dir(spark, "events")
+    write_events(extract_events(log, ranges), output)
+    return read_events(spark, output)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from beaconlake.operators.sizing import broadcast_if_small
 from beaconlake.plans import tables
 from beaconlake.plans.extract import extract_events
+from beaconlake.sources.dimensions import load_accounts, load_listings, read_export_csv
 
 LISTING_VIEW_CATEGORY = "Property"
 
@@ -75,3 +76,10 @@ def load_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.accounts(spark, data_dir)
+
+
+def listing_activity_from_exports(events: DataFrame, listings_csv: str, accounts_csv: str) -> DataFrame:
+    """Listing activity from the site's CSV exports (a file or a folder of files each)."""
+    spark = events.sparkSession
+    return listing_activity(events, load_listings(read_export_csv(spark, listings_csv)),
+                            load_accounts(read_export_csv(spark, accounts_csv)))

@@ -43,3 +43,12 @@ def ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "term_labels"))
+
+
+def visitor_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hub rows of web visitors over several weeks."""
+    return read_events(spark, table_path(data_dir, "visitor_events"))
+
+
+def market_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "market_listings"))

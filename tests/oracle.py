@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("pixel_log", "tracker_events", "listings", "accounts", "ip_ranges", "term_labels")
+TABLES = ("pixel_log", "tracker_events", "listings", "accounts", "ip_ranges", "term_labels", "visitor_events",
+          "market_listings")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
