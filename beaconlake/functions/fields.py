@@ -52,22 +52,6 @@ def raw_field(path, key: str) -> Column:
     return F.nullif(F.regexp_extract(query_items(path), pattern, 1), F.lit(""))
 
 
-def param_map(path) -> Column:
-    """All query parameters of a path as a map of raw (undecoded) values.
-
-    Items are split at their first ``=``; items without ``=`` are skipped and
-    the last occurrence of a repeated key wins. A health check gives an
-    empty map.
-    """
-    items = F.filter(F.split(F.substring(_col(path), 4, 1 << 30), "&"), lambda x: F.instr(x, "=") > 0)
-    entries = F.transform(items, lambda x: F.struct(F.substring_index(x, "=", 1).alias("key"),
-                                                    F.substr(x, F.instr(x, "=") + 1).alias("value")))
-    reversed_unique = F.filter(F.reverse(entries),
-                               lambda e, i: F.array_position(F.transform(F.reverse(entries), lambda q: q["key"]),
-                                                             e["key"]) == i + 1)
-    return F.map_from_entries(reversed_unique)
-
-
 def percent_decode(value, plus_as_space: bool = True) -> Column:
     """Percent-decode once; a stray ``%`` stays literal, bad UTF-8 becomes U+FFFD.
 

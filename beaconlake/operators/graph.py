@@ -14,29 +14,26 @@ from pyspark.sql import functions as F
 from beaconlake.operators.sizing import DEFAULT_BROADCAST_ROWS
 from beaconlake.session import checkpoint_root
 
-# Groups with more members than this are split over salted block pairs.
-HOT_GROUP_MEMBERS = 500
-# Block count for hot groups: a hot group's pair work is spread over BLOCKS^2 tasks.
-BLOCKS = 8
+# Members of a group that meet in one task, on average; larger groups are split over pairs of salted blocks.
+BLOCK_MEMBERS = 500
 
 
 def co_occurring_pairs(members: DataFrame, group: str, item: str, min_groups: int = 2,
-                       hot_members: int = HOT_GROUP_MEMBERS, blocks: int = BLOCKS) -> DataFrame:
+                       block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """Unordered item pairs (``item_a`` < ``item_b``) found together in at least ``min_groups`` groups.
 
     Exact pruning first: an item seen in fewer than ``min_groups`` groups
     cannot be in a qualifying pair, and a group left with one item forms no
-    pair. The pair join is keyed by (group, block of a, block of b): an
-    ordinary group has one block, while a group with more than
-    ``hot_members`` items has ``blocks`` blocks, so its pair work is spread
-    over ``blocks``^2 tasks instead of landing in one.
+    pair. The pair join is keyed by (group, block of a, block of b): a
+    group has one block per ``block_members`` items, so the pair work of a
+    large group is spread over ever more tasks, none of which grows.
     """
     m = members.select(F.col(group).alias("g"), F.col(item).alias("i")).where(
         F.col("g").isNotNull() & F.col("i").isNotNull()).distinct()
     frequent = m.groupBy("i").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_groups).select("i")
     m = m.join(frequent, "i", "left_semi")
     sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
-    nb = F.when(F.col("_size") > hot_members, F.lit(blocks)).otherwise(F.lit(1))
+    nb = F.ceil(F.col("_size") / block_members).cast("int")
     m = m.join(sizes, "g").select("g", "i", nb.alias("_nb"))
     m = m.withColumn("_blk", F.pmod(F.xxhash64("i"), F.col("_nb")))
     every_block = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))

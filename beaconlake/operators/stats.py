@@ -6,9 +6,7 @@ a group's distinct values then give the nearest-rank percentile: the
 smallest value whose cumulative count reaches the target. Percentages are
 integers so the rank test is exact.
 
-When every group is proven to have at most ``window_values`` distinct
-values, one window per group sorts them. Otherwise the (group, value)
-counts are range-partitioned on (group, value): each slice of a group is
+The (group, value) counts are range-partitioned on (group, value): each slice of a group is
 summed in its own task, the slices' totals (one row per partition and
 group) give each slice its offset, and no group is sorted in a single task.
 """
@@ -21,14 +19,6 @@ from pyspark.sql import functions as F
 from beaconlake.operators.sizing import broadcast_if_small
 from beaconlake.session import checkpoint_root
 
-# Largest number of distinct values of one group that may be sorted in one task.
-WINDOW_VALUES = 1_000_000
-
-
-def _cumulative_by_window(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.withColumn("_cum", F.sum("_c").over(ordered))
-
 
 def _cumulative_by_ranges(counts: DataFrame, keys: list[str], value: str, partitions: int) -> DataFrame:
     ranged = (counts.repartitionByRange(partitions, *[F.col(k).asc_nulls_first() for k in keys], F.col(value).asc())
@@ -52,19 +42,15 @@ def _cumulative_by_ranges(counts: DataFrame, keys: list[str], value: str, partit
 
 
 def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str, percents: dict[str, int],
-                             window_values: int = WINDOW_VALUES, partitions: int | None = None) -> DataFrame:
+                             partitions: int | None = None) -> DataFrame:
     """Per group: ``n`` (non-NULL values) and, for each name -> p in ``percents``,
     the smallest value v with at least p% of the group's values <= v.
 
     Groups with no non-NULL value are absent from the result.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    widest = counts.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
-    if widest <= window_values:
-        cum = _cumulative_by_window(counts, keys, value)
-    else:
-        n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cum = _cumulative_by_ranges(counts, keys, value, n_parts)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cum = _cumulative_by_ranges(counts, keys, value, n_parts)
     totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     totals = broadcast_if_small(totals.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "_n"))
     cond = F.lit(True)

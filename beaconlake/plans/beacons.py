@@ -174,13 +174,18 @@ def device_user_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- retries and lateness
 
+def line_digest():
+    """256-bit digest of all fields of a log line; stands for the line where equal lines are counted or grouped."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*LOG_COLUMNS)), 256))
+
+
 def duplicate_beacons(log: DataFrame) -> DataFrame:
     """Event ids received on two or more beacon lines, with counts and receive span."""
     beacons = log.where(is_beacon()).withColumn("_eid", field(F.col("path"), "eid")).where(F.col("_eid").isNotNull())
     t = parse_offset_time(F.col("time"))
     return (beacons.groupBy(F.col("_eid").alias("eid"))
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.countDistinct(F.struct(*LOG_COLUMNS)).alias("distinct_lines"),
+                 F.countDistinct(line_digest()).alias("distinct_lines"),
                  F.min(t).alias("first_receive"), F.max(t).alias("last_receive"))
             .where(F.col("lines") >= 2))
 
@@ -199,14 +204,14 @@ def dedup_log(log: DataFrame) -> DataFrame:
     The pick is ``min(struct(...))``, a partial aggregation, so a retry storm
     on one id is reduced map-side instead of being gathered in one task.
     """
-    with_id = log.withColumn("_eid", field(F.col("path"), "eid"))
     t = parse_offset_time(F.col("time"))
-    key = F.struct(t.isNull().alias("_late"), F.coalesce(t, F.timestamp_micros(F.lit(0))).alias("_t"),
-                   *[F.col(c) for c in KEEP_ORDER])
-    kept = (with_id.where(F.col("_eid").isNotNull()).groupBy("_eid").agg(F.min(key).alias("_k"))
+    line = F.struct(t.isNull().alias("_late"), F.coalesce(t, F.timestamp_micros(F.lit(0))).alias("_t"),
+                    *[F.col(c) for c in KEEP_ORDER])
+    eid = field(F.col("path"), "eid")
+    # Lines without an event id are grouped by their digest.
+    key = log.withColumn("_eid", eid).withColumn("_digest", F.when(F.col("_eid").isNull(), line_digest()))
+    return (key.groupBy("_eid", "_digest").agg(F.min(line).alias("_k"))
             .select(*[F.col("_k")[c].alias(c) for c in LOG_COLUMNS]))
-    others = with_id.where(F.col("_eid").isNull()).select(*LOG_COLUMNS).distinct()
-    return kept.unionByName(others)
 
 
 def dedup_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +284,7 @@ def health_check_hourly(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(F.col("path") == F.lit(HEALTH_CHECK_PATH), 1)).alias("health_checks"),
                  F.count(F.when(is_beacon(), 1)).alias("beacons"),
-                 F.countDistinct(F.struct(*LOG_COLUMNS)).alias("distinct_lines")))
+                 F.countDistinct(line_digest()).alias("distinct_lines")))
 
 
 def health_check_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:

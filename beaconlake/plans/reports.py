@@ -77,13 +77,17 @@ def listing_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_reach(tables.tracker_events(spark, data_dir), tables.raw_listings(spark, data_dir))
 
 
-def approx_listing_reach(events: DataFrame, raw_listings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Views per listing (exact) with HyperLogLog++ estimates of distinct sessions and visitors."""
+def approx_listing_reach(events: DataFrame, raw_listings: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Views per listing (exact) with HyperLogLog estimates of distinct sessions and visitors.
+
+    The sketches start small and grow with a listing's visitors, so rarely viewed listings cost little.
+    """
+    estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
     views = listing_views(events, raw_listings)
     return (views.groupBy("listing_id")
             .agg(F.count(F.lit(1)).alias("views"),
-                 F.approx_count_distinct("event_sessionID", rsd).cast("double").alias("sessions_estimate"),
-                 F.approx_count_distinct("event_visitorID", rsd).cast("double").alias("visitors_estimate")))
+                 estimate("event_sessionID").alias("sessions_estimate"),
+                 estimate("event_visitorID").alias("visitors_estimate")))
 
 
 def approx_listing_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:

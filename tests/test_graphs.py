@@ -54,7 +54,7 @@ def test_pairs_split_hot_groups_exactly(spark):
     rows = [("hot", f"i{k:03d}") for k in range(60)] + [("g1", "i001"), ("g1", "i002"), ("g2", "i001"),
                                                           ("g2", "i002"), ("g2", "i050"), ("g3", None)]
     df = spark.createDataFrame(rows, "g string, i string")
-    got = {(r[0], r[1]): r[2] for r in co_occurring_pairs(df, "g", "i", hot_members=10, blocks=4).collect()}
+    got = {(r[0], r[1]): r[2] for r in co_occurring_pairs(df, "g", "i", block_members=10).collect()}
     assert got == {("i001", "i002"): 3, ("i001", "i050"): 2, ("i002", "i050"): 2}
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.functions import context as C
-from beaconlake.functions.fields import epoch_millis_time, field, join_name, param_map, parse_offset_time
+from beaconlake.functions.fields import epoch_millis_time, field, join_name, parse_offset_time
 from beaconlake.functions.network import address_kind, ipv4_value
 from beaconlake.functions.referrals import referral_label, site_group
 from beaconlake.operators.geo import locate, locality_text, range_blocks
@@ -137,12 +137,6 @@ def test_receive_time(spark, text, ok):
     assert (value is not None) == ok
 
 
-def test_param_map_last_wins(spark):
-    df = spark.createDataFrame([("/i?a=1&a=2&b=x%20y",), ("/i?a=1=2&bare",), ("/",)], "path string")
-    got = [dict(r[0]) for r in df.select(param_map("path")).collect()]
-    assert got == [{"a": "2", "b": "x%20y"}, {"a": "1=2"}, {}]
-
-
 def test_preview_is_ordered_and_bounded(spark):
     df = spark.range(100).withColumnRenamed("id", "k")
     assert [r[0] for r in preview(df, 5, ["k"]).collect()] == [0, 1, 2, 3, 4]

@@ -39,25 +39,25 @@ def test_hot_key_spread_over_partitions(spark):
     assert got == brute(rows)
 
 
-def test_transitions_agree_between_window_and_range_pairing(spark, data_root):
+def test_transitions_agree_for_any_number_of_partitions(spark, data_root):
     events = tables.tracker_events(spark, os.path.join(data_root, "odd"))
-    window = rows_of_spark(sessions.category_transitions(events))
-    ranged = rows_of_spark(sessions.category_transitions(events, partitions=7, window_session_rows=0))
-    assert window == ranged
+    single = rows_of_spark(sessions.category_transitions(events, partitions=1))
+    ranged = rows_of_spark(sessions.category_transitions(events, partitions=7))
+    assert single == ranged
 
 
-def test_percentiles_agree_between_window_and_range_slices(spark):
+def test_percentiles_agree_for_any_number_of_slices(spark):
     # Made-up values: group "hot" holds most rows and many distinct values; NULL is a group of its own.
     rnd = random.Random(5)
     rows = [("hot", rnd.randrange(3000)) for _ in range(5000)] + [("cold", rnd.randrange(50)) for _ in range(300)]
     rows += [(None, rnd.randrange(20)) for _ in range(40)] + [("empty", None)]
     df = spark.createDataFrame(rows, "g string, v int")
     percents = {"p50": 50, "p90": 90, "p99": 99}
-    window = rows_of_spark(nearest_rank_percentiles(df, ["g"], "v", percents))
-    ranged = rows_of_spark(nearest_rank_percentiles(df, ["g"], "v", percents, window_values=0, partitions=9))
-    assert window == ranged
+    single = rows_of_spark(nearest_rank_percentiles(df, ["g"], "v", percents, partitions=1))
+    ranged = rows_of_spark(nearest_rank_percentiles(df, ["g"], "v", percents, partitions=9))
+    assert single == ranged
     for g in ("hot", "cold", None):
         vs = sorted(v for k, v in rows if k == g and v is not None)
         n = len(vs)
         expect = tuple(vs[-(-p * n // 100) - 1] for p in (50, 90, 99))
-        assert (g, n, *expect) in window
+        assert (g, n, *expect) in single
