@@ -1,17 +1,35 @@
-"""Named input tables of a data folder (one Parquet table per name)."""
+"""Named input tables of a data folder (one Parquet table per name).
+
+The log may also be a folder ``pixel_log.json`` of JSON lines, and the
+exports ``listings.csv`` and ``accounts.csv``, as they are delivered.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.session import table_path
-from beaconlake.sources.dimensions import load_accounts, load_listings
-from beaconlake.sources.log import read_events, read_log
+from beaconlake.sources.dimensions import load_accounts, load_listings, read_export_csv
+from beaconlake.sources.log import read_events, read_json_log, read_log
+
+
+def _parquet_or(read: Callable[[], DataFrame], delivered: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table, or the delivered files where there is none."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return delivered()
 
 
 def pixel_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw collector log lines (11 text columns)."""
-    return read_log(spark, table_path(data_dir, "pixel_log"))
+    """Raw collector log lines (11 text columns); of JSON lines, those that are whole."""
+    return _parquet_or(lambda: read_log(spark, table_path(data_dir, "pixel_log")),
+                       lambda: read_json_log(spark, f"{data_dir}/pixel_log.json")[0])
 
 
 def tracker_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +38,13 @@ def tracker_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "listings"))
+    return _parquet_or(lambda: spark.read.parquet(table_path(data_dir, "listings")),
+                       lambda: read_export_csv(spark, f"{data_dir}/listings.csv"))
 
 
 def raw_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "accounts"))
+    return _parquet_or(lambda: spark.read.parquet(table_path(data_dir, "accounts")),
+                       lambda: read_export_csv(spark, f"{data_dir}/accounts.csv"))
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,11 @@ def test_listing_activity_from_csv_equals_the_tables(spark, sf_small, tmp_path):
     got = listings.listing_activity_from_exports(tables.tracker_events(spark, sf_small), str(tmp_path / "listings.csv"),
                                                  str(tmp_path / "accounts.csv"))
     assert rows_of_spark(got) == rows_of_spark(listings.listing_activity_job(spark, sf_small))
+
+
+def test_jobs_read_delivered_files_where_no_table_is(spark, sf_small, tmp_path):
+    tables.pixel_log(spark, sf_small).write.json(str(tmp_path / "pixel_log.json"))
+    for name, table in (("listings", tables.raw_listings), ("accounts", tables.raw_accounts)):
+        table(spark, sf_small).toPandas().to_csv(tmp_path / f"{name}.csv", index=False, na_rep="NULL")
+    got = listings.log_listing_activity_job(spark, str(tmp_path))
+    assert rows_of_spark(got) == rows_of_spark(listings.log_listing_activity_job(spark, sf_small))
