@@ -5,7 +5,9 @@ the smallest hash is its anchor, so equal windows have equal anchors.
 Windows whose anchor occurs in one document only are unique. The others are
 cut out with their words, equal stretches are collapsed, and all stretches of
 an anchor meet in one shard. The shard's FM-index finds every window by
-backward search, and with it the first document that holds it.
+backward search, and with it the first document that holds it. An anchor with
+too many different stretches for one index is cut into single windows, which
+are compared as a whole wherever they land.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from beaconlake.session import ship_package, table_path, work_dir
 WINDOW = 13
 # Words of an anchor.
 ANCHOR_WORDS = 3
-# Stretches per index at most, on average.
+# Stretches per index on average, and stretches of one anchor at most.
 SHARD_STRETCHES = 20_000
 
 
@@ -149,6 +151,28 @@ def first_holders(words: list[np.ndarray], ids: np.ndarray, window: int) -> list
     return np.split(np.minimum.reduceat(holder, starts)[which], ends[1:-1])
 
 
+def _first_of_single_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """``anchor``, ``key`` and ``holders`` of ``stretches`` (``anchor``, ``key``, ``id``, ``words``), dealt out by whole windows."""
+
+    def cut(batches):
+        for batch in batches:
+            for part in slices(batch, 3) if batch.num_rows else ():
+                _, _, _, row, words = _hashed_words(part.column(3))
+                _, at, _, row = _anchored(words, row, part.num_rows, window)
+                total = np.zeros(len(at), np.uint64)
+                for k in range(window):
+                    total += mix(words[at + k] + np.uint64(k * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+                ends = np.searchsorted(row, np.arange(part.num_rows + 1))
+                hashes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(total.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(3)), hashes], names=["anchor", "key", "id", "windows"])
+
+    single = (stretches.select("anchor", "key", "id", "words").mapInArrow(cut, "anchor long, key long, id long, windows array<long>")
+              .select("anchor", "key", "id", F.posexplode("windows").alias("place", "hash")))
+    holders = single.groupBy("anchor", "hash").agg(F.min("id").alias("holder"))
+    return (single.join(holders, ["anchor", "hash"]).groupBy("anchor", "key")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "holder")))["holder"].alias("holders")))
+
+
 def _find_first(stretches: DataFrame, window: int) -> DataFrame:
     """``anchor``, ``key`` and, per window, the first document, for every distinct stretch."""
 
@@ -159,12 +183,18 @@ def _find_first(stretches: DataFrame, window: int) -> DataFrame:
         found = first_holders(parts, group["id"].to_numpy(), window) if len(group) else []
         return pd.DataFrame({"anchor": group["anchor"], "key": group["key"], "holders": found})
 
-    texts = stretches.where("words is not null")
+    # Aliases tell these columns from the same ones of the ids that they meet.
+    texts = stretches.where("words is not null").select(*[F.col(c).alias(c) for c in ("anchor", "key", "words")])
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, texts.count() // SHARD_STRETCHES))).alias("shard")
+    # Few by their definition: one in SHARD_STRETCHES at most.
+    crowded = F.broadcast(texts.groupBy("anchor").count().where(F.col("count") > SHARD_STRETCHES).select("anchor"))
     # Ids are reduced before they move, and words move once.
-    firsts = stretches.groupBy("anchor", "key").agg(F.min("id").alias("id")).select(shard, "anchor", "key", "id")
-    return (firsts.groupBy("shard").cogroup(texts.select(shard, "anchor", "key", "words").groupBy("shard"))
-            .applyInPandas(search, "anchor long, key long, holders array<long>"))
+    firsts = stretches.groupBy("anchor", "key").agg(F.min("id").alias("id"))
+    indexed = (firsts.join(crowded, "anchor", "left_anti").select(shard, "anchor", "key", "id").groupBy("shard")
+               .cogroup(texts.join(crowded, "anchor", "left_anti").select(shard, "anchor", "key", "words").groupBy("shard"))
+               .applyInPandas(search, "anchor long, key long, holders array<long>"))
+    single = texts.join(crowded, "anchor", "left_semi").dropDuplicates(["anchor", "key"]).join(firsts, ["anchor", "key"])
+    return indexed.union(_first_of_single_windows(single, window))
 
 
 def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
