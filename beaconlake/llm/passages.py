@@ -28,6 +28,8 @@ WINDOW = 13
 ANCHOR_WORDS = 3
 # Stretches per index on average, and stretches of one anchor at most.
 SHARD_STRETCHES = 20_000
+# What names a text: an id may stand on several rows with different texts.
+TEXT_KEY = ["id", "digest"]
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -62,7 +64,7 @@ def _anchored(words: np.ndarray, row: np.ndarray, texts: int, window: int):
 
 
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
-    """``id``, a 128-bit key of the text's words, their number, and the distinct anchors of every text."""
+    """``id``, ``digest``, a 128-bit key of the text's words, their number, and the distinct anchors of every text."""
 
     def compute():
         def columns(column: pa.Array) -> list[pa.Array]:
@@ -83,11 +85,11 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
         return columns
 
     fields = [StructField(n, LongType()) for n in ("key_a", "key_b", "n_words")] + [StructField("anchors", ArrayType(LongType()))]
-    return with_text_columns(docs, "text", ["id"], fields, compute)
+    return with_text_columns(docs, "text", TEXT_KEY, fields, compute)
 
 
 def _stretches(docs: DataFrame, window: int) -> DataFrame:
-    """Runs of windows with one shared anchor: ``id``, ``start``, ``anchor``, a ``key`` of the words and the ``words``.
+    """Runs of windows with one shared anchor: ``id``, ``digest``, ``start``, ``anchor``, a ``key`` of the words and the ``words``.
 
     The words stand at the first of a task's equal stretches only; the others hold null.
     """
@@ -95,10 +97,10 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
     def cut(batches):
         sent = set()
         for batch in batches:
-            for part in slices(batch, 1) if batch.num_rows else ():
-                data, begin, end, row, words = _hashed_words(part.column(1))
+            for part in slices(batch, 2) if batch.num_rows else ():
+                data, begin, end, row, words = _hashed_words(part.column(2))
                 first, at, anchor, row = _anchored(words, row, part.num_rows, window)
-                listed = part.column(2)
+                listed = part.column(3)
                 shared = np.zeros(len(at), bool)
                 ends = np.searchsorted(row, np.arange(part.num_rows + 1))
                 for r in np.unique(row).tolist():
@@ -121,11 +123,11 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
                 low, high, data = begin[at[new]].tolist(), end[at[new] + size - 1].tolist(), data.tobytes()
                 words_once = pa.array([data[x:y] if f else None for x, y, f in zip(low, high, fresh.tolist())], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row[new])), pa.array(at[new] - first[row[new]]), pa.array(anchor[new].view(np.int64)),
+                    [*(part.column(i).take(pa.array(row[new])) for i in range(2)), pa.array(at[new] - first[row[new]]), pa.array(anchor[new].view(np.int64)),
                      pa.array(key), words_once],
-                    names=["id", "start", "anchor", "key", "words"])
+                    names=[*TEXT_KEY, "start", "anchor", "key", "words"])
 
-    return docs.select("id", "text", "shared").mapInArrow(cut, "id long, start long, anchor long, key long, words binary")
+    return docs.select(*TEXT_KEY, "text", "shared").mapInArrow(cut, "id long, digest long, start long, anchor long, key long, words binary")
 
 
 def first_holders(words: list[np.ndarray], ids: np.ndarray, window: int) -> list[np.ndarray]:
@@ -202,23 +204,26 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
 
     A word goes if a window over it also starts in a document with a smaller
     id. Kept words are joined by single spaces. A null text has no words and
-    gives an empty one; rows without an id lose nothing. Ids are whole numbers.
+    gives an empty one; rows without an id lose nothing. Rows that repeat an id
+    are judged each by its own text and take nothing from each other. Ids are
+    whole numbers.
     """
     ship_package(df.sparkSession)
-    docs = df.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
+    docs = df.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"),
+                     F.xxhash64(F.col(f"`{text}`")).alias("digest"))
     listed = _stored(_anchors(docs.where("id is not null"), window), "anchors")
     # A copy of an earlier text loses all its windows without a search, so only the first of equal texts goes on.
     originals = listed.where(F.col("n_words") >= window).groupBy("key_a", "key_b").agg(F.min("id").alias("original"))
-    traced = listed.select("id", "key_a", "key_b").join(originals, ["key_a", "key_b"])
-    copies = traced.where("original < id").select("id").distinct().withColumn("copy", F.lit(True))
-    anchors = (listed.join(copies, "id", "left_anti").select("id", F.explode("anchors").alias("anchor")))
+    traced = listed.select(*TEXT_KEY, "key_a", "key_b").join(originals, ["key_a", "key_b"])
+    copies = traced.where("original < id").select(*TEXT_KEY).distinct().withColumn("copy", F.lit(True))
+    anchors = listed.join(copies, TEXT_KEY, "left_anti").select(*TEXT_KEY, F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    searched = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared"))
-    stretches = _stored(_stretches(docs.join(searched, "id"), window), "stretches")
-    found = stretches.select("id", "start", "anchor", "key").join(_find_first(stretches, window), ["anchor", "key"])
+    searched = anchors.join(shared, "anchor").groupBy(*TEXT_KEY).agg(F.collect_set("anchor").alias("shared"))
+    stretches = _stored(_stretches(docs.join(searched, TEXT_KEY), window), "stretches")
+    found = stretches.select(*TEXT_KEY, "start", "anchor", "key").join(_find_first(stretches, window), ["anchor", "key"])
     # Only windows that an earlier document holds matter.
-    gone = (found.select("id", F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull()).alias("at"))
-            .where(F.size("at") > 0).groupBy("id").agg(F.flatten(F.collect_list("at")).alias("windows")))
+    gone = (found.select(*TEXT_KEY, F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull()).alias("at"))
+            .where(F.size("at") > 0).groupBy(*TEXT_KEY).agg(F.flatten(F.collect_list("at")).alias("windows")))
 
     def keep(frames):
         for frame in frames:
@@ -236,8 +241,8 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
                 out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             yield pd.concat([frame[["id"]].reset_index(drop=True), pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])], axis=1)
 
-    marks = gone.join(copies, "id", "full")
-    return (docs.join(marks, "id", "left").select("id", "text", "windows", F.coalesce("copy", F.lit(False)).alias("copy"))
+    marks = gone.join(copies, TEXT_KEY, "full")
+    return (docs.join(marks, TEXT_KEY, "left").select("id", "text", "windows", F.coalesce("copy", F.lit(False)).alias("copy"))
             .mapInPandas(keep, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", doc_id))
 
 
