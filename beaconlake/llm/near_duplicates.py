@@ -17,11 +17,10 @@ still apart then with each other, large buckets block by block. Every link is co
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from beaconlake.llm.texts import IS_SPACE, LOWER, buffers, hash_runs, mix, runs, with_text_columns
 from beaconlake.operators.graph import connected_components
@@ -137,9 +136,18 @@ def _linked(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Da
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, pairs.select("a", "b").schema)
 
 
+def _numbered(column: pa.StructArray) -> np.ndarray:
+    """A whole number for every row, the same for equal rows only."""
+    number = np.zeros(len(column), np.int64)
+    for field in column.flatten():
+        coded = field.dictionary_encode()
+        number = np.unique(number * len(coded.dictionary) + coded.indices.to_numpy(), return_inverse=True)[1]
+    return number
+
+
 def _linked_in_blocks(members: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links between the components of large buckets, found block against block without writing out pairs."""
-    id_type = members.schema["id"].dataType.simpleString()
+    id_type = members.schema["id"].dataType
     blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
     ids = members.groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("bands"))
     texts = docs.join(ids, "id").distinct()
@@ -148,12 +156,12 @@ def _linked_in_blocks(members: DataFrame, docs: DataFrame, shingle: int, percent
              .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
                      "id", "component", "text", "bands"))
 
-    def compare(group):
-        band, i, j = group[["band", "i", "j"]].iloc[0]
-        elements, at = shingle_sets(pa.array(group["text"], pa.string()), shingle)
-        ids, component, size = group["id"].to_numpy(), group["component"].to_numpy(), np.diff(at)
-        left, right = (np.flatnonzero(group["block"] == b) for b in (i, j))
-        bands = [set(b.tolist()) for b in group["bands"]]
+    def compare(group: pa.Table) -> pa.Table:
+        band, i, j = (group[c][0].as_py() for c in ("band", "i", "j"))
+        elements, at = shingle_sets(group["text"].combine_chunks(), shingle)
+        ids, component, size = group["id"].combine_chunks(), _numbered(group["component"].combine_chunks()), np.diff(at)
+        left, right = (np.flatnonzero(group["block"].to_numpy() == b) for b in (i, j))
+        bands = [set(b) for b in group["bands"].to_pylist()]
         found = []
         for x in left.tolist():
             fit = right[(component[right] != component[x]) & (100 * np.minimum(size[right], size[x])
@@ -164,12 +172,12 @@ def _linked_in_blocks(members: DataFrame, docs: DataFrame, shingle: int, percent
                     continue
                 shared = len(np.intersect1d(elements[at[x]:at[x + 1]], elements[at[y]:at[y + 1]], True))
                 if 100 * shared >= percent * (size[x] + size[y] - shared):
-                    found.append((ids[x], ids[y]))
+                    found.append((x, y))
                     component[component == component[y]] = component[x]
-        return pd.DataFrame(found, columns=["src", "dst"])
+        return pa.table({name: ids.take(pa.array([pair[k] for pair in found], pa.int64())) for k, name in enumerate(("src", "dst"))})
 
     ship_package(members.sparkSession)
-    return dealt.groupBy("band", "i", "j").applyInPandas(compare, f"src {id_type}, dst {id_type}")
+    return dealt.groupBy("band", "i", "j").applyInArrow(compare, StructType([StructField("src", id_type), StructField("dst", id_type)]))
 
 
 def _components(members: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -199,21 +207,18 @@ def _components(members: DataFrame, docs: DataFrame, shingle: int, percent: int)
     return joined
 
 
-def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5,
-                    percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
+def _named(doc_id: str, text: str) -> Column:
+    """What names a text: an id may stand on several rows with different texts."""
+    return F.struct(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("digest"))
 
-    Texts whose sets share at least ``percent`` of their union are linked;
-    ``component_id`` is the smallest id reachable over links. A text that is
-    null or has no words links with nothing. Rows that repeat an id are one
-    document, linked through any of its texts. ``kept`` marks the document
-    that stands for its component; rows without an id stand for themselves.
-    """
+
+def _judged(df: DataFrame, doc_id: str, text: str, shingle: int, percent: int) -> DataFrame:
+    """``id`` (see ``_named``), ``n_shingles``, ``component`` (the smallest such id) and ``kept`` for every row."""
     checkpoint_root(df.sparkSession)
-    docs = df.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    docs = df.select(_named(doc_id, text).alias("id"), F.col(f"`{text}`").alias("text"))
     sketched = sketch_texts(docs, ["id"], "text", shingle).checkpoint()
     # One id stands for each distinct set.
-    sets = (sketched.where("n_shingles > 0 and id is not null").groupBy("key_a", "key_b")
+    sets = (sketched.where("n_shingles > 0 and id.id is not null").groupBy("key_a", "key_b")
             .agg(F.min(F.struct("id", "n_shingles", "bands")).alias("s")).select("key_a", "key_b", "s.*"))
     buckets = sets.select("id", "n_shingles", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -221,20 +226,33 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     degree = members.groupBy("id").agg(F.sum("n").alias("degree"))
     joined = _components(members.drop("n").join(degree, "id"), docs, shingle, percent)
     of_set = (sets.select("key_a", "key_b", "id").join(joined, F.col("id") == F.col("node"), "left")
-              .select("key_a", "key_b", F.coalesce("component", "id").alias("component_id")))
+              .select("key_a", "key_b", F.coalesce("component", "id").alias("of_set")))
     found = sketched.select("id", "n_shingles", *[F.when(F.col("n_shingles") > 0, F.col(k)).alias(k)
                                                   for k in ("key_a", "key_b")])
-    component = F.coalesce("component_id", "id")
+    component = F.coalesce("of_set", "id")
     return (found.join(of_set, ["key_a", "key_b"], "left")
-            .select(F.col("id").alias(doc_id), "n_shingles", component.alias("component_id"),
-                    F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")))
+            .select("id", "n_shingles", component.alias("component"), (F.col("id.id").isNull() | (F.col("id") == component)).alias("kept")))
+
+
+def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5,
+                    percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
+
+    Texts whose sets share at least ``percent`` of their union are linked;
+    ``component_id`` is the smallest id reachable over links. A text that is
+    null or has no words links with nothing. Rows that repeat an id are judged
+    each by its own text. ``kept`` marks the text that stands for its
+    component; rows without an id stand for themselves.
+    """
+    return _judged(df, doc_id, text, shingle, percent).select(
+        F.col("id.id").alias(doc_id), "n_shingles", F.col("component.id").alias("component_id"), "kept")
 
 
 def without_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5,
                             percent: int = 80) -> DataFrame:
-    """The rows of ``df``, with one document of each group of near-duplicates and repeated rows given once."""
-    removed = near_duplicates(df, doc_id, text, shingle, percent).where(~F.col("kept")).select(doc_id).distinct()
-    return df.join(removed, doc_id, "left_anti").dropDuplicates([doc_id, text])
+    """The rows of ``df``, with one text of each group of near-duplicates and repeated rows given once."""
+    removed = _judged(df, doc_id, text, shingle, percent).where(~F.col("kept")).select(F.col("id").alias("__removed")).distinct()
+    return df.join(removed, _named(doc_id, text) == F.col("__removed"), "left_anti").dropDuplicates([doc_id, text])
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
