@@ -1,13 +1,18 @@
 """Licence notices in documents: Dice coefficient over word bigrams, as native column expressions.
 
-A notice is a line, a paragraph or the whole text. Only passages whose size
-allows the wanted coefficient with a template are compared with it:
-2 * shared / (a + b) can reach t only if the smaller set has at least
-t / (2 - t) times the elements of the larger.
+A notice is a line, a paragraph, the whole text, or any run of as many words
+as a template has. 2 * shared / (a + b) can reach t only if the smaller set
+has at least t / (2 - t) times the elements of the larger, and so many pairs
+of the template are shared; only such passages are compared. Of passages that
+cover each other, the one that shares most with its template names the licence.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +43,33 @@ TEMPLATES = {
 MIN_DICE = 0.8
 
 
-def _bigrams(passage: Column) -> Column:
-    """Distinct pairs of neighbouring words, lower-cased, without punctuation."""
-    plain = F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " ")
-    # Each match looks ahead over a pair and moves on by one word.
-    return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"(?=(?<![^ ])([^ ]+ [^ ]+))[^ ]+"), F.lit(1)))
+# Words, and line breaks with the blank lines after them.
+TOKEN = r"[\p{L}\p{N}]+|\n(?:[\x20\t\r]*\n)*"
+HIT = "struct<shared:int,dice:double,name:string,low:int,high:int>"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _pairs(words: Column) -> Column:
+    """Every word with the next one; null for the last."""
+    return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda x, y: F.concat(x, F.lit(" "), y))
+
+
+def _parts(breaks: Column, n: Column) -> Column:
+    """``low`` and ``high`` of the word runs between ``breaks`` in ``n`` words."""
+    return F.zip_with(F.concat(F.array(F.lit(0)), breaks), F.concat(breaks, F.array(n)), lambda x, y: F.struct(x.alias("low"), y.alias("high")))
+
+
+def _passages(tokens: Column) -> Column:
+    """Word runs of all lines and paragraphs and of the whole text."""
+    breaks = F.filter(F.transform(tokens, lambda x, i: F.struct(x.alias("token"), i.alias("at"))), lambda s: s["token"].startswith("\n"))
+    # The breaks before a break are no words.
+    placed = F.transform(breaks, lambda s, i: F.struct((s["at"] - i).alias("at"), (F.length(F.translate(s["token"], " \t\r", "")) > 1).alias("blank")))
+    return _let(placed, lambda b: _let(F.size(tokens) - F.size(b), lambda n: F.array_distinct(F.concat(
+        _parts(b["at"], n), _parts(F.filter(b, lambda s: s["blank"])["at"], n), _parts(F.array().cast("array<int>"), n)))))
 
 
 def _marker_words(pairs: list[str], bound: float) -> set[str]:
@@ -62,33 +89,55 @@ def find_licences(df: DataFrame, text: str = "text", templates: dict[str, tuple[
     Each licence stands there once, with its best passage. A null text has
     none. A column that is already named ``licences`` is replaced.
     """
-    spark = df.sparkSession
-    notices = [(name, notice) for name, given in (templates or TEMPLATES).items() for notice in given]
-    known = spark.createDataFrame(notices, "name string, notice string").select("name", _bigrams(F.col("notice")).alias("pairs")).collect()
-    literal = F.array(*[F.struct(F.lit(r["name"]).alias("name"), F.array(*map(F.lit, r["pairs"])).alias("pairs")) for r in known])
+    notices = [(name, re.findall(r"[^\W_]+", notice.lower())) for name, given in (templates or TEMPLATES).items() for notice in given]
+    known = [(name, len(words), list(dict.fromkeys(map(" ".join, zip(words, words[1:]))))) for name, words in notices]
     bound = min_dice / (2 - min_dice)
-    longest = max(len(notice) for _, notice in notices)
-    fewest, most = min(len(r["pairs"]) for r in known) * bound, max(len(r["pairs"]) for r in known) / bound
-    markers = set().union(*[_marker_words(r["pairs"], bound) for r in known])
+    literal = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(n).alias("n"), F.lit(math.ceil(bound * len(pairs) - 1e-9)).alias("need"),
+                                 F.array(*map(F.lit, pairs)).alias("pairs")) for name, n, pairs in known])
+    every = F.array(*map(F.lit, dict.fromkeys(p for _, _, pairs in known for p in pairs)))
+    markers = set().union(*[_marker_words(pairs, bound) for _, _, pairs in known])
     t = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     likely = t.rlike(rf"(?i)\b(?:{'|'.join(sorted(markers))})\b")
-    # A passage of too many characters for its words is no notice; four times the longest template is far above any.
-    passages = F.filter(F.array_distinct(F.concat(F.split(t, "\n"), F.split(t, r"\n[\x20\t\r]*\n"), F.array(t))),
-                        lambda p: (F.length(p) <= 4 * longest) & (F.length(p) >= 4 * fewest))
-
-    def hits(pairs: Column) -> Column:
-        fit = F.filter(literal, lambda k: (F.size(k["pairs"]) >= bound * F.size(pairs)) & (F.size(pairs) >= bound * F.size(k["pairs"])))
-        scored = F.transform(fit, lambda k: F.struct(
-            (2.0 * F.size(F.array_intersect(pairs, k["pairs"])) / (F.size(pairs) + F.size(k["pairs"]))).alias("dice"), k["name"].alias("name")))
-        return F.filter(scored, lambda s: s["dice"] >= min_dice)
-
-    every = F.array_distinct(F.flatten(F.array(*[F.array(F.lit(p)) for r in known for p in r["pairs"]])))
-    near = df.withColumn("__pairs", F.when(likely, F.filter(F.transform(passages, _bigrams), lambda p: (F.size(p) >= fewest) & (F.size(p) <= most)
-                                             & F.arrays_overlap(p, every))).otherwise(F.array().cast("array<array<string>>")))
-    found = near.withColumn("__found", F.flatten(F.transform("__pairs", hits)))
-    best = F.transform(F.array_distinct(F.transform("__found", lambda s: s["name"])), lambda n: F.array_max(
-        F.filter("__found", lambda s: s["name"] == n)))
-    return found.withColumn("licences", F.sort_array(best, False)).drop("__pairs", "__found")
+
+    def compared(k: Column, pairs: Column, run: Column) -> Column:
+        own = F.array_distinct(F.slice(pairs, run["low"] + 1, run["high"] - run["low"] - 1))
+        return _let(own, lambda w: _let(F.size(F.array_intersect(w, k["pairs"])), lambda shared: F.struct(
+            shared.alias("shared"), (2.0 * shared / (F.size(w) + F.size(k["pairs"]))).alias("dice"), k["name"].alias("name"),
+            run["low"].alias("low"), run["high"].alias("high"))))
+
+    def hits(k: Column, pairs: Column, passages: Column) -> Column:
+        n = F.size(pairs)
+        places = F.filter(F.transform(pairs, lambda p, i: F.when(F.array_contains(k["pairs"], p), i)), lambda i: i.isNotNull())
+        # A run that is close enough can begin at a shared pair and holds as many as are needed.
+        starts = _let(places, lambda at: F.filter(at, lambda i, j: F.get(at, j + k["need"] - 1) - i < k["n"] - 1))
+        low = lambda i: F.greatest(F.lit(0), F.least(i, n - k["n"]))
+        runs = F.transform(starts, lambda i: F.struct(low(i).alias("low"), F.least(n, low(i) + k["n"]).alias("high")))
+        # Four times the words of the largest set that fits is far above any notice, even one that repeats itself.
+        fit = F.filter(passages, lambda r: (r["high"] - r["low"] > k["need"]) & ((r["high"] - r["low"]) * bound <= 4 * k["n"]))
+        return F.filter(F.transform(F.array_distinct(F.concat(runs, fit)), lambda r: compared(k, pairs, r)), lambda s: s["dice"] >= min_dice)
+
+    def covered(h: Column, other: Column) -> Column:
+        both = F.least(h["high"], other["high"]) - F.greatest(h["low"], other["low"])
+        return 2 * both > F.least(h["high"] - h["low"], other["high"] - other["low"])
+
+    def closest(found: Column) -> Column:
+        return F.aggregate(F.sort_array(found, False), F.array().cast(f"array<{HIT}>"), lambda taken, h: F.when(
+            F.exists(taken, lambda other: covered(h, other)), taken).otherwise(F.concat(taken, F.array(h.cast(HIT)))))
+
+    def search(tokens: Column) -> Column:
+        def compare(pairs: Column) -> Column:
+            fit = _let(F.array_intersect(pairs, every), lambda own: F.filter(
+                literal, lambda k: F.size(F.array_intersect(own, k["pairs"])) >= k["need"]))
+            return _let(fit, lambda ks: F.when(F.size(ks) > 0, _let(_passages(tokens), lambda passages: closest(
+                F.flatten(F.transform(ks, lambda k: hits(k, pairs, passages)))))))
+
+        return _let(_pairs(F.filter(tokens, lambda x: ~x.startswith("\n"))), compare)
+
+    none = F.array().cast(f"array<{HIT}>")
+    found = df.withColumn("__found", F.coalesce(F.when(likely, _let(F.regexp_extract_all(F.lower(t), F.lit(TOKEN), F.lit(0)), search)), none))
+    best = F.transform(F.array_distinct(F.col("__found")["name"]), lambda n: F.array_max(F.transform(
+        F.filter("__found", lambda s: s["name"] == n), lambda s: F.struct(s["dice"].alias("dice"), s["name"].alias("name")))))
+    return found.withColumn("licences", F.sort_array(best, False)).drop("__found")
 
 
 def licence_job(spark: SparkSession, data_dir: str) -> DataFrame:
