@@ -18,7 +18,35 @@ from pyspark.sql import functions as F
 
 from beaconlake.session import table_path
 
-# Notices as authors put them into files; more can be passed in.
+_BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+              "provided that the following conditions are met:")
+_BSD_CLAUSES = (" 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list "
+                "of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+                "distribution.")
+_BSD_NAMES = (" 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission.")
+_BSD_END = (" THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+            "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+            "PURPOSE ARE DISCLAIMED.")
+
+
+def _gnu(kind: str, version: str, date: str, work: str = "program") -> tuple[str, ...]:
+    """Short notice, the notices for any later and for this version only, and the heading of the licence text."""
+    terms = f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
+    return (f"This work is licensed under the GNU {kind} Public License, version {version}.",
+            f"{terms} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+            "later version.",
+            f"{terms} version {version} as published by the Free Software Foundation.",
+            f"GNU {kind} Public License Version {version}, {date}")
+
+
+def _creative_commons(words: str, letters: str) -> tuple[str, ...]:
+    return (f"This work is licensed under a Creative Commons {words} 4.0 International License.", f"Licensed under CC {letters} 4.0.",
+            f"Creative Commons {words} 4.0 International Public License")
+
+
+# Notices as authors put them into files, and the headings or texts of licences; more can be passed in.
 TEMPLATES = {
     "MIT": ("Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -28,17 +56,38 @@ TEMPLATES = {
             "following conditions:"),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
-                   "in compliance with the License. You may obtain a copy of the License at"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:",),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",
-                  "Licensed under CC BY 4.0."),
-    "CC-BY-NC-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-                     "License.", "Licensed under CC BY-NC 4.0."),
+                   "in compliance with the License. You may obtain a copy of the License at",
+                   "Apache License Version 2.0, January 2004"),
+    "GPL-2.0": _gnu("General", "2", "June 1991"),
+    "GPL-3.0": _gnu("General", "3", "29 June 2007"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999", "library"),
+    "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+                "Licensed under the Mozilla Public License, version 2.0."),
+    "EPL-2.0": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+                "which is available at https://www.eclipse.org/legal/epl-2.0",),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "ISC": ("Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "0BSD": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES",),
+    "BSD-2-Clause": (_BSD_START + _BSD_CLAUSES + _BSD_END, "Released under the BSD 2-Clause License."),
+    # The opening words alone are the same in both; the licence with three clauses is the usual one.
+    "BSD-3-Clause": (_BSD_START, _BSD_START + _BSD_CLAUSES + _BSD_NAMES + _BSD_END, "Released under the BSD 3-Clause License."),
+    "Zlib": ("This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software.",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
+                "work.", "Creative Commons CC0 1.0 Universal"),
+    "CC-BY-4.0": _creative_commons("Attribution", "BY"),
+    "CC-BY-SA-4.0": _creative_commons("Attribution-ShareAlike", "BY-SA"),
+    "CC-BY-ND-4.0": _creative_commons("Attribution-NoDerivatives", "BY-ND"),
+    "CC-BY-NC-4.0": _creative_commons("Attribution-NonCommercial", "BY-NC"),
+    "CC-BY-NC-SA-4.0": _creative_commons("Attribution-NonCommercial-ShareAlike", "BY-NC-SA"),
+    "CC-BY-NC-ND-4.0": _creative_commons("Attribution-NonCommercial-NoDerivatives", "BY-NC-ND"),
 }
 MIN_DICE = 0.8
 
