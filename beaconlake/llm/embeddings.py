@@ -103,31 +103,9 @@ def _compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return out[(out["id"] != out["root"]) | (out["links"] > 0)]
 
 
-def link_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", threshold: float = 0.95) -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
-
-    Two vectors are linked if their cosine in double precision is at least
-    ``threshold``. Vectors that are null, empty, zero or hold null or
-    non-finite components link with nothing; so do those of another length
-    than most. Equal vectors are compared once and counted each. Ids are
-    whole numbers.
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    ship_package(spark)
-    single = df.schema[vector].dataType.simpleString() == "array<float>"
-    kind = "array<float>" if single else "array<double>"
-    rows = df.select(F.col(f"`{vec_id}`").cast("long").alias("id"), F.col(f"`{vector}`").cast(kind).alias("v"))
-    sound = (F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
-             & F.coalesce(F.exists("v", lambda x: x != 0), F.lit(False)) & F.col("id").isNotNull())
-    classes = rows.where(sound).groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("n")).checkpoint()
-    sizes = classes.groupBy(F.size("v").alias("d")).count().orderBy(F.col("count").desc(), "d").first()
-    alone = rows.select(F.col("id").alias(vec_id), F.lit(0).cast("long").alias("n_links"),
-                        F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if sizes is None:
-        return alone
-    classes = classes.where(F.size("v") == sizes["d"])
-    count = min(MAX_PIVOTS, -(-sizes["count"] // CELL_VECTORS))
+def _links_of_one_length(classes: DataFrame, size: int, threshold: float, kind: str) -> DataFrame:
+    """``id``, ``root`` and ``links`` (see ``_compare``) among ``size`` distinct vectors ``v`` of one length."""
+    count = min(MAX_PIVOTS, -(-size // CELL_VECTORS))
     pivots = _unit([r["v"] for r in classes.orderBy(F.xxhash64("id"), "id").limit(count).collect()])
     radius = float(np.sqrt(2 - 2 * threshold))
     # Dealing is cheap and its copies are many, so it runs once for the counts and again for the rows.
@@ -142,10 +120,35 @@ def link_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embedding
     # Vectors at home stand on the left once for each block of the right, where all vectors of the cell stand.
     lefts = F.when(F.col("home"), F.transform(every("rights"), lambda k: place(0, at("lefts"), k))).otherwise(F.array())
     rights = F.transform(every("lefts"), lambda k: place(1, k, at("rights")))
-    found = (dealt.join(F.broadcast(sizes.where("lefts > 0")), "cell")
+    return (dealt.join(F.broadcast(sizes.where("lefts > 0")), "cell")
              .select("cell", "home", "id", "n", "v", F.explode(F.concat(lefts, rights)).alias("p"))
              .select("cell", "p.*", "home", "id", "n", "v").groupBy("cell", "block", "other")
              .applyInPandas(lambda g: _compare(g, threshold), "id long, root long, links long").checkpoint())
+
+
+def link_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", threshold: float = 0.95) -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
+
+    Two vectors are linked if their cosine in double precision is at least
+    ``threshold``. Vectors that are null, empty, zero or hold null or
+    non-finite components link with nothing, and vectors only with those of
+    their own length. Equal vectors are compared once and counted each. Ids
+    are whole numbers.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ship_package(spark)
+    single = df.schema[vector].dataType.simpleString() == "array<float>"
+    kind = "array<float>" if single else "array<double>"
+    rows = df.select(F.col(f"`{vec_id}`").cast("long").alias("id"), F.col(f"`{vector}`").cast(kind).alias("v"))
+    sound = (F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+             & F.coalesce(F.exists("v", lambda x: x != 0), F.lit(False)) & F.col("id").isNotNull())
+    classes = rows.where(sound).groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("n")).checkpoint()
+    # Vectors of different lengths have no cosine, so each length is joined by itself.
+    lengths = classes.groupBy(F.size("v").alias("d")).count().where("count > 1").orderBy("d").collect()
+    found = spark.createDataFrame([], "id long, root long, links long")
+    for length in lengths:
+        found = found.union(_links_of_one_length(classes.where(F.size("v") == length["d"]), length["count"], threshold, kind))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     joined = connected_components(spark, classes.select(F.col("id").alias("node")), found.select(F.col("root").alias("src"), F.col("id").alias("dst")))
     known = (classes.join(links, "id", "left").join(joined, F.col("id") == F.col("node"))
