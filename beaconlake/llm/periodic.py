@@ -76,7 +76,8 @@ def find_runs(words: np.ndarray, row: np.ndarray, least: int = LEAST_WORDS) -> t
     of each word. A run has at least ``least`` words (five or more) and two periods.
     """
     n = len(words)
-    groups, alive, found = [mix(words ^ mix(row.astype(np.uint64) + np.uint64(1)))], np.arange(n), []
+    # Words of different texts differ. The factor keeps their hashes apart from those of the text numbers.
+    groups, alive, found = [mix(words * np.uint64(31) + mix(row.astype(np.uint64) + np.uint64(1)))], np.arange(n), []
     size, low, high = 2, 1, 6
     longest = int(np.bincount(row).max(initial=0))
     while 2 * low <= longest and len(alive):
