@@ -23,7 +23,8 @@ from beaconlake.llm.texts import buffers, hash_runs, slices
 from beaconlake.session import ship_package, table_path, work_dir
 
 WINDOW = 200
-ANCHOR_BYTES = 32
+# Longer anchors are more, but fewer of them are common phrases.
+ANCHOR_BYTES = 112
 # Text of a shard on average, and different pieces of one anchor at most.
 SHARD_BYTES, ANCHOR_PIECES = 4 << 20, 4096
 
@@ -157,7 +158,7 @@ def _sorted_in_shards(pieces: DataFrame, window: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``text_a``, ``text_b``, ``begin`` and ``end`` (bytes) of strings that stand more than once in ``docs`` (``text`` and its names)."""
-    group = min(ANCHOR_BYTES, window)
+    group = min(ANCHOR_BYTES, (window + 1) // 2)
     listed = _stored(_listed(docs.where(F.octet_length("text") >= window), window, group), "pieces")
     shared = listed.groupBy("anchor").count().where("count > 1").select("anchor")
     pieces = _stored(listed.join(shared, "anchor").select(

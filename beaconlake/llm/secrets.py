@@ -27,8 +27,10 @@ WINDOW = 20
 # Least entropy in bits per character of a window, by character class; 20 different characters have 4.32.
 HEX_BITS, MIXED_BITS = 3.0, 3.7
 # Long strings with digits that are no secrets: UUIDs, dates and versions in names, paths, placeholders.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[A-Za-z]+([-_/][A-Za-z]+)*[-_/]?[0-9]{1,8}$"
-           r"|^/?[a-z0-9]{1,12}([-_/][a-z0-9]{1,12})+/?$|(?i:example|placeholder|x{8}|0123456789|abcdefghij)")
+# Groups never give back what they matched, so the match needs no more stack for a longer string.
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[A-Za-z]++([-_/][A-Za-z]++)*+[-_/]?[0-9]{1,8}$"
+           r"|^/?[a-z0-9]{1,12}+([-_/][a-z0-9]{1,12}+)++/?$|(?<![A-Za-z0-9])(?i:example|placeholder)(?![A-Za-z0-9])"
+           r"|(?i:x{8}|0123456789|abcdefghij)")
 MASK = "[secret]"
 
 _ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-"
@@ -55,10 +57,11 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
             pair["full"], F.greatest(state["best"], F.log2(F.lit(float(window))) - total / window))
             .otherwise(state["best"]).alias("best"))
 
-    code = lambda i: F.instr(F.lit(_ALPHABET), F.substring(text, i, F.lit(1)))
-    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), lambda i: F.struct(
-        code(i).alias("into"), F.when(i > window, code(F.greatest(i - window, F.lit(1)))).otherwise(F.lit(0)).alias("out"),
-        (i >= window).alias("full")))
+    # The characters are split once; the same ones, moved by a window, are those that leave it.
+    codes = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(_ALPHABET), c))
+    zipped = F.arrays_zip(codes.alias("into"), F.concat(F.array_repeat(F.lit(0), window), codes).alias("out"))
+    pairs = F.transform(F.slice(zipped, F.lit(1), F.length(text)), lambda p, i: F.struct(
+        p["into"].alias("into"), p["out"].alias("out"), (i + 1 >= window).alias("full")))
     start = F.struct(F.array_repeat(F.lit(0), len(_ALPHABET)).alias("counts"), F.lit(0.0).alias("total"),
                      F.lit(0.0).alias("best"))
     return F.aggregate(pairs, start, step, lambda state: state["best"])
