@@ -72,3 +72,13 @@ def visitor_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "market_listings"))
+
+
+def property_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property type names by the codes of the listing exports."""
+    return spark.read.parquet(table_path(data_dir, "property_types"))
+
+
+def typed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors typed into the search box."""
+    return spark.read.parquet(table_path(data_dir, "typed_searches"))

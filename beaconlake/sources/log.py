@@ -35,14 +35,16 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 def read_json_log(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Log lines of JSON-lines files, and the ``line`` text of those that are not one complete JSON object.
 
-    Each line is parsed inside an envelope whose last field is only reached
-    if the line is whole. Missing fields are NULL, unknown ones are ignored.
+    A line must parse both as a field of an object whose last field follows
+    it and as the only element of an array; no text but a whole object does
+    both. Missing fields are NULL, unknown ones are ignored.
     """
     lines = spark.read.text(path, lineSep="\n").where(F.col("value").rlike(r"\S")).select(F.col("value").alias("line"))
     envelope = T.StructType([T.StructField("entry", LOG_SCHEMA), T.StructField("whole", T.BooleanType())])
-    text = F.concat(F.lit('{"entry":'), "line", F.lit(',"whole":true}'))
-    parsed = lines.withColumn("parsed", F.from_json(text, envelope, {"allowSingleQuotes": "false"}))
-    good = F.coalesce(F.col("parsed.whole") & F.col("parsed.entry").isNotNull(), F.lit(False))
+    strict = {"allowSingleQuotes": "false"}
+    parsed = (lines.withColumn("parsed", F.from_json(F.concat(F.lit('{"entry":'), "line", F.lit(',"whole":true}')), envelope, strict))
+              .withColumn("elements", F.size(F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(T.StringType()), strict))))
+    good = F.coalesce(F.col("parsed.whole") & F.col("parsed.entry").isNotNull() & (F.col("elements") == 1), F.lit(False))
     return parsed.where(good).select("parsed.entry.*"), parsed.where(~good).select("line")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import Counter
 
@@ -123,3 +124,11 @@ def test_context_must_be_one_strict_json_value(spark, text, entries):
     line = spark.createDataFrame([(f"/i?e=pv&cx={cx}",)], "path string")
     got = C.with_context(line).select(F.coalesce(F.size(F.array_compact("_ctx")), F.lit(0))).collect()[0][0]
     assert max(got, 0) == entries
+
+
+def test_text_elements_of_a_context_are_no_objects(spark):
+    """Invented contexts; a string that holds an object gives a row without fields."""
+    data = [{"userId": "v"}, '{"userId": "u"}', 7, None, "x", {"userId": 'a\\b"c'}]
+    cx = base64.urlsafe_b64encode(json.dumps({"schema": "s", "data": data}).encode()).decode().rstrip("=")
+    rows = beacons.context_entries(spark.createDataFrame([(f"/i?cx={cx}",)], "path string")).collect()
+    assert [(r["pos"], r["user_id"]) for r in rows] == [(0, "v"), (1, None), (2, None), (3, None), (4, None), (5, 'a\\b"c')]

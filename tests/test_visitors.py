@@ -33,6 +33,16 @@ def test_json_lines_are_read_whole_or_set_aside(spark, tmp_path):
     assert sorted(r["line"] for r in rejected.collect()) == sorted(broken)
 
 
+def test_json_lines_hold_one_whole_object(spark, tmp_path):
+    """Invented lines; only the first three are one object."""
+    whole = ['{"ip":"1"}', '  {"ip":"2","z":{"q":[1]}} ', "{}"]
+    broken = ['{"ip":"3"},"x":{"a":1}', '{"ip":"4"', '{"ip":"5"} x', '{"ip":"6"},{"ip":"7"}', '"s"', "[1]", "null", "7", '{"ip":"8"}]', '{"ip":"9"}],"y":[{"a":1}']
+    (tmp_path / "lines.txt").write_text("\n".join([*whole, "", *broken]))
+    log, rejected = read_json_log(spark, str(tmp_path))
+    assert [r["ip"] for r in log.collect()] == ["1", "2", None]
+    assert [r["line"] for r in rejected.collect()] == broken
+
+
 def test_extraction_from_json_lines_equals_the_table(spark, sf_small, tmp_path):
     log, ranges = tables.pixel_log(spark, sf_small), tables.ip_ranges(spark, sf_small)
     log.write.json(str(tmp_path / "log"))
