@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beaconlake.llm.texts import SPACES
+from beaconlake.operators.sizing import broadcast_if_small
 from beaconlake.session import checkpoint_root, table_path
 
 # Source weights, by order of the sources' names and repeating.
@@ -73,46 +74,56 @@ def hash_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
                          .alias("threshold"))
 
 
-def mix_sources(df: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                weights: tuple = WEIGHTS, share: float = MIX_SHARE, repeats: int = MAX_REPEATS) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` of every row, with its ``source`` and ``place``.
+def _place(doc_id: str, text: str):
+    """Where a row stands in the order in which its source is drawn."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`")), 64 - LEVEL_BITS * LEVELS)
 
-    ``size`` counts words (0 for null), ``taken`` the words that the mix takes
-    from the row, repeats counted. A source whose target exceeds it is taken
-    whole as often as it fits and in part once more. Reruns agree. A null
-    source is a source of its own.
-    """
+
+def _planned(df: DataFrame, doc_id: str, text: str, source: str, weights: tuple, share: float, repeats: int) -> tuple[DataFrame, DataFrame]:
+    """Size and place of every row, and per source how often it is taken whole and up to which place once more."""
     checkpoint_root(df.sparkSession)
     words = F.size(F.filter(F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), SPACES), lambda w: w != ""))
-    bits = LEVEL_BITS * LEVELS
     sized = df.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{source}`").alias("source"), words.cast("long").alias("size"),
-                      F.shiftrightunsigned(F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`")), 64 - bits).alias("place")).checkpoint()
+                      _place(doc_id, text).alias("place")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = (source_targets(totals, weights, share, repeats)
                .withColumn("_whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
                .withColumn("budget", F.col("target") - F.col("_whole") * F.col("source_size"))).checkpoint()
     thresholds = hash_thresholds(sized, targets).withColumnRenamed("source", "_s")
     plan = (targets.join(thresholds, F.col("source").eqNullSafe(F.col("_s")))
-            .select(F.col("source").alias("_source"), "source_size", "target", "_whole",
-                    F.when(F.col("budget") > 0, F.col("threshold")).otherwise(F.lit(0)).alias("threshold")))
-    return (sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+            .select(F.col("source").alias("__source"), "source_size", "target", F.col("_whole").alias("__whole"),
+                    F.when(F.col("budget") > 0, F.col("threshold")).otherwise(F.lit(0)).alias("__threshold")))
+    # One row a source, so a source with most documents needs no task of its own.
+    return sized, broadcast_if_small(plan)
+
+
+def mix_sources(df: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+                weights: tuple = WEIGHTS, share: float = MIX_SHARE, repeats: int = MAX_REPEATS) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` of every row, with its ``source`` and ``place``.
+
+    ``size`` counts words (0 for null), ``taken`` the words that the mix takes
+    from the row, repeats counted. A source whose target exceeds it is taken
+    whole as often as it fits and in part once more. Reruns agree. A null
+    source is a source of its own.
+    """
+    sized, plan = _planned(df, doc_id, text, source, weights, share, repeats)
+    return (sized.join(plan, F.col("source").eqNullSafe(F.col("__source")))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * (F.col("_whole") + (F.col("place") < F.col("threshold")).cast("long"))).alias("taken"),
+                    (F.col("size") * (F.col("__whole") + (F.col("place") < F.col("__threshold")).cast("long"))).alias("taken"),
                     "source", "place"))
 
 
-def draw_mix(df: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+def draw_mix(df: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", weights: tuple = WEIGHTS,
+             share: float = MIX_SHARE, repeats: int = MAX_REPEATS) -> DataFrame:
     """The rows of the mix with the columns of ``df``; a row that the mix takes twice stands there twice.
 
-    Rows without words are in no mix.
+    Rows without words are in no mix. Texts are filtered where they are.
     """
-    taken = (mix_sources(df, doc_id, text, source, **options).where("taken > 0")
-             .select(F.col("doc_id").alias("_id"), F.col("place").alias("_place"), (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-             .dropDuplicates(["_id", "_place"]))
-    place = F.shiftrightunsigned(F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`")), 64 - LEVEL_BITS * LEVELS)
-    return (df.join(taken, F.col(f"`{doc_id}`").eqNullSafe(F.col("_id")) & (place == F.col("_place")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times"))))
-            .select(*[F.col(f"`{c}`") for c in df.columns]))
+    _, plan = _planned(df, doc_id, text, source, weights, share, repeats)
+    times = F.col("__whole") + (_place(doc_id, text) < F.col("__threshold")).cast("long")
+    plan = plan.select("__source", "__whole", "__threshold")
+    return (df.where(F.col(f"`{text}`").rlike("[^\\x20\\x09-\\x0D]")).join(plan, F.col(f"`{source}`").eqNullSafe(F.col("__source")))
+            .select(F.explode(F.array_repeat(F.struct(*[F.col(f"`{c}`") for c in df.columns]), times.cast("int"))).alias("row")).select("row.*"))
 
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:

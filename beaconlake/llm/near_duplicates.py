@@ -11,7 +11,7 @@ Sets that agree in a whole band share a bucket and are candidates. Equal sets
 are collapsed first, so a group of copies costs one row. A large bucket often
 holds the edits of one original, and a central set reaches most of them: all
 sets of a bucket are compared with its most central one, and only what is
-still apart then with each other, large buckets block by block. Every link is confirmed on the full sets.
+still apart then with each other, block by block within a task. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from beaconlake.session import checkpoint_root, ship_package, table_path
 
 # Bands and coordinates per band: two sets with similarity 0.8 miss each other in 1 of 20,000 cases.
 BANDS, BAND_ROWS = 25, 5
-# Sets of one bucket that are compared by joining pairs; larger buckets are cut into blocks, two of which meet in a task.
-JOINED_SETS, BLOCK_SETS = 128, 1024
+# Buckets are cut into blocks of so many sets, two of which meet in a task.
+BLOCK_SETS = 1024
 # Up to so many candidate pairs (16 bytes each), their ids are broadcast to fetch the texts.
 BROADCAST_PAIRS = 1_000_000
 
@@ -115,7 +115,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Da
     """The pairs (``a``, ``b``) whose full sets share at least ``percent`` of their union."""
     ship_package(pairs.sparkSession)
     pairs = pairs.checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     if pairs.count() <= BROADCAST_PAIRS:
         ids = F.broadcast(ids)
     texts = docs.join(ids, "id", "left_semi").distinct().checkpoint()
@@ -146,7 +146,7 @@ def _numbered(column: pa.StructArray) -> np.ndarray:
 
 
 def _linked_in_blocks(members: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links between the components of large buckets, found block against block without writing out pairs."""
+    """Links between the components of buckets, found block against block without writing out pairs."""
     id_type = members.schema["id"].dataType
     blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
     ids = members.groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("bands"))
@@ -184,27 +184,19 @@ def _components(members: DataFrame, docs: DataFrame, shingle: int, percent: int)
     """``node`` and ``component`` of every set in ``members`` (``band``, ``id``, ``n_shingles``, ``degree``)."""
     spark = members.sparkSession
     nodes = members.select(F.col("id").alias("node")).distinct().checkpoint()
-    joined = nodes.withColumn("component", F.col("node"))
-    for central in (True, False):
-        rooted = members.join(joined, F.col("id") == F.col("node")).select("band", "id", "n_shingles", "degree", "component")
-        if central:
-            others = (rooted.groupBy("band")
-                      .agg(F.max(F.struct("degree", "id", "n_shingles", "component")).alias("o")).select("band", "o.*"))
-        else:
-            apart = (rooted.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                                                F.max("component").alias("high")).where("low <> high"))
-            rooted = rooted.join(apart.select("band", "size"), "band").checkpoint()
-            large = _linked_in_blocks(rooted.where(F.col("size") > JOINED_SETS), docs, shingle, percent)
-            others = rooted = rooted.where(F.col("size") <= JOINED_SETS)
-        others = others.select("band", F.col("id").alias("other"), F.col("n_shingles").alias("n"), F.col("component").alias("c"))
-        pairs = (rooted.join(others, "band").where("component <> c" if central else "component < c")
-                 .where(F.least("n_shingles", "n") * 100 >= F.greatest("n_shingles", "n") * percent)
-                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-        links = _linked(pairs, docs, shingle, percent).toDF("src", "dst")
-        if not central:
-            links = links.union(large)
-        joined = connected_components(spark, nodes, links.union(joined.select("component", "node")))
-    return joined
+    rooted = members.join(nodes.withColumn("component", F.col("node")), F.col("id") == F.col("node")).select(*members.columns, "component")
+    # One candidate pair a member at most: with the central set of its bucket.
+    central = (rooted.groupBy("band").agg(F.max(F.struct("degree", "id", "n_shingles")).alias("o"))
+               .select("band", F.col("o.id").alias("other"), F.col("o.n_shingles").alias("n")))
+    pairs = (rooted.join(central, "band").where("id <> other").where(F.least("n_shingles", "n") * 100 >= F.greatest("n_shingles", "n") * percent)
+             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    joined = connected_components(spark, nodes, _linked(pairs, docs, shingle, percent).toDF("src", "dst"))
+
+    rooted = members.join(joined, F.col("id") == F.col("node")).select("band", "id", "n_shingles", "component")
+    apart = (rooted.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low <> high").select("band", "size"))
+    links = _linked_in_blocks(rooted.join(apart, "band").checkpoint(), docs, shingle, percent)
+    return connected_components(spark, nodes, links.union(joined.select("component", "node")))
 
 
 def _named(doc_id: str, text: str) -> Column:

@@ -125,8 +125,10 @@ def mask_secrets(df: DataFrame, text: str = "text") -> DataFrame:
 
     masked = F.aggregate("secret_spans", state, step,
                          lambda s: F.concat(s["out"], F.substring(t, s["at"] + 1, F.length(t))))
-    return (scan_secrets(df, text).withColumn(text, F.when(F.size("secret_spans") > 0, masked).otherwise(t))
-            .select(*[F.col(f"`{c}`") for c in df.columns]))
+    # The other columns wait in one, so that none is taken for the spans.
+    others = F.struct(*[F.col(f"`{c}`") for c in df.columns if c != text], F.lit(0).alias("__end")).alias("__given")
+    found = scan_secrets(df.select(t, others), text).select(F.when(F.size("secret_spans") > 0, masked).otherwise(t).alias(text), "__given")
+    return found.select(*[F.col(f"`{text}`") if c == text else F.col("__given")[c].alias(c) for c in df.columns])
 
 
 def _joined(spans: Column) -> Column:
