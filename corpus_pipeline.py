@@ -23,7 +23,10 @@ from beaconlake.session import table_path, work_dir
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a known language (no letters, or null)."""
     model = train_language_model(docs.where(~held_out()))
-    return identify_languages(docs, model).where("lang_pred <> 'und'").select(*docs.columns)
+    # The given columns wait in one, so that none meets a result of the same name.
+    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    kept = identify_languages(docs.select("text", given.alias("__given")), model).where("lang_pred <> 'und'")
+    return kept.select(*[F.col("text") if c == "text" else F.col("__given")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask passwords, keys and random-looking strings; every document stays."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    masked = mask_secrets(docs)
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
