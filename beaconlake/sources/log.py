@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,6 +78,26 @@ def write_events(df: DataFrame, path: str, by_day: bool = False) -> str:
     return write_snapshot(df, path)
 
 
+def compact_events(spark: SparkSession, path: str, file_bytes: int = 256 << 20) -> str:
+    """Rewrite the stored events in files of about ``file_bytes``, clustered by visitor and by label.
+
+    Of n files, a lookup of one visitor or one label needs about the square
+    root of n: rows are cut into ranges of visitors, and each range into
+    ranges of labels. Readers see the old files until the new run is
+    published. ``snapshots.replaced_runs`` then names the runs that may go.
+    """
+    table = read_snapshot(spark, path)
+    size = table.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]
+    files = max(1, math.ceil((size or 0) / file_bytes))
+    # Further columns cut ranges within one very frequent visitor or label.
+    rest, days = ["event_time", "event_ip"], [DAY_COLUMN] if DAY_COLUMN in table.columns else []
+    by_visitor = (table.repartitionByRange(math.isqrt(files), *days, "event_visitorID", "event_label", *rest)
+                  .withColumn("_visitors", F.spark_partition_id()))
+    order = [*days, "_visitors", "event_label", "event_visitorID", *rest]
+    clustered = by_visitor.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("_visitors")
+    return write_snapshot(clustered, path, partition_by=days)
+
+
 def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows for a quick look, in a stable order when ``order_by`` is given."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
