@@ -39,7 +39,8 @@ def _deal(frames, pivots: np.ndarray, radius: float, columns: list[str]):
     Two cells meet once: which one takes the vectors of the other alternates,
     so that the copies spread evenly.
     """
-    apart = np.linalg.norm(pivots[:, None] - pivots[None], axis=2) + 1e-300
+    # Distances from the products, rounded up: too long a distance only adds vectors to a cell.
+    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots @ pivots.T) + 1e-12)
     cells = np.arange(len(pivots))
     for frame in frames:
         for low in range(0, len(frame), 1024):

@@ -30,11 +30,10 @@ THRESHOLD = -0.08
 def _repeated_words(windows: Column, size: int) -> Column:
     """Words covered by windows whose hash occurs twice or more in the array."""
     placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    # Neighbours in sorted order have equal hashes exactly if the window repeats.
-    state = F.struct(F.lit(None).cast("long").alias("h"), F.lit(-1).alias("i"), F.array().cast("array<int>").alias("found"))
-    repeated = F.aggregate(placed, state, lambda s, x: F.struct(
-        x["h"].alias("h"), x["i"].alias("i"), F.when(s["h"] == x["h"], F.concat(s["found"], F.array(s["i"], x["i"])))
-        .otherwise(s["found"]).alias("found")), lambda s: F.sort_array(s["found"]))
+    # Neighbours in sorted order have equal hashes exactly if the window repeats. Bound to a name, the order is made once.
+    same = lambda p, x, k: F.coalesce((F.get(p, k - 1)["h"] == x["h"]) | (F.get(p, k + 1)["h"] == x["h"]), F.lit(False))
+    found = F.transform(F.array(placed), lambda p: F.filter(p, lambda x, k: same(p, x, k)))[0]
+    repeated = F.sort_array(F.transform(found, lambda x: x["i"]))
     start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
     return F.aggregate(repeated, start, lambda s, i: F.struct(
         (i + size).alias("end"), (s["n"] + i + size - F.greatest(s["end"], i)).alias("n")), lambda s: s["n"])

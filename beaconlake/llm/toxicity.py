@@ -9,7 +9,9 @@ evidence.
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,14 +29,18 @@ SAMPLE_DOCS, MAX_TERMS = 20_000, 2_000
 MIN_TEXTS, MIN_ODDS = 3, 2.5
 # Terms shorter than this must match exactly.
 FUZZY_LENGTH = 5
-# Words before a term in which a reporting verb or an open quotation marks it as quoted.
+# Words that a quotation mark without a partner covers; a reporting verb covers half as many.
 CONTEXT_WORDS = 8
 REPORTING = {"said", "says", "wrote", "called", "quote", "quoted", "sagte", "schrieb", "nannte", "dit", "écrit",
              "appelé", "dijo", "escribió", "llamó"}
 REMEMBERED_WORDS = 1_000_000
 
 _WORD = re.compile(r"\w+")
-_TOKEN = re.compile(r"\w+|[\"“”„«»]")
+# A quotation of any length within a paragraph; one that does not end there is taken to end after CONTEXT_WORDS.
+_MARK = "[\"“”„«»]"
+_PARAGRAPH_END = re.compile(r"\n[^\S\n]*\n")
+_UNCLOSED = re.compile(rf"(?:\W*\w+){{0,{CONTEXT_WORDS}}}")
+_NEVER = (math.inf, math.inf)
 
 
 def build_trie(terms: dict[str, float]) -> dict:
@@ -96,23 +102,37 @@ class _Weights(dict):
         return weight
 
 
+def _quotations(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each quotation, in order."""
+    low = 0
+    while low < len(text):
+        gap = _PARAGRAPH_END.search(text, low)
+        high = gap.start() if gap else len(text)
+        marks = [m.start() for m in re.finditer(_MARK, text[low:high])]
+        yield from ((low + a, low + b) for a, b in zip(marks[::2], marks[1::2]))
+        if len(marks) % 2:
+            yield low + marks[-1], _UNCLOSED.match(text, low + marks[-1], high).end()
+        low = gap.end() if gap else high
+
+
 def evidence(text: str, weights: _Weights) -> tuple[float, float, float, int]:
     """Sums of exact, misspelled and quoted weights, and the number of words."""
     text = text.lower()
     words = _WORD.findall(text)
     if not any(map(weights.__getitem__, words)):
         return 0.0, 0.0, 0.0, len(words)
-    sums, at, opened, reported = [0.0, 0.0, 0.0], 0, -CONTEXT_WORDS - 1, -CONTEXT_WORDS - 1
-    for token in _TOKEN.findall(text):
-        if token in "\"“”„«»":
-            # A closing mark ends the quotation; one that never closes ends after CONTEXT_WORDS.
-            opened = at if at - opened > CONTEXT_WORDS else -CONTEXT_WORDS - 1
-            continue
+    sums, at, reported = [0.0, 0.0, 0.0], 0, -CONTEXT_WORDS - 1
+    quotations = _quotations(text)
+    opened, closed = next(quotations, _NEVER)
+    for found in _WORD.finditer(text):
+        token = found.group()
+        while found.start() > closed:
+            opened, closed = next(quotations, _NEVER)
         weight = weights[token]
         if token in REPORTING:
             reported = at
         if weight:
-            quoted = at - opened <= CONTEXT_WORDS or at - reported <= CONTEXT_WORDS // 2
+            quoted = found.start() > opened or at - reported <= CONTEXT_WORDS // 2
             sums[2 if quoted else int(weight < 0)] += abs(weight)
         at += 1
     return (*sums, len(words))
