@@ -9,7 +9,7 @@ from beaconlake.functions.fields import field
 from beaconlake.operators.sizing import broadcast_if_small
 from beaconlake.plans import tables
 from beaconlake.plans.beacons import line_digest, with_user_id
-from beaconlake.session import work_dir
+from beaconlake.session import checkpoint_root, work_dir
 from beaconlake.sources.log import LOG_COLUMNS
 from beaconlake.sources.snapshots import read_snapshot, write_snapshot
 
@@ -26,7 +26,10 @@ def erase_accounts(log: DataFrame, accounts: DataFrame, ids: DataFrame) -> DataF
                               F.struct(F.lit("sid").alias("kind"), field("path", "sid").alias("value"))),
                       F.transform(F.coalesce(devices, F.array().cast("array<string>")),
                                   lambda d: F.struct(F.lit("device").alias("kind"), d.alias("value"))))
-    lines = with_user_id(log, accounts, keep_context=True).select(line_digest().alias("line"), "user_id", traces.alias("traces"))
+    checkpoint_root(log.sparkSession)
+    # Contexts are decoded once; what is stored is a digest and the traces of each line.
+    lines = (with_user_id(log, accounts, keep_context=True).select(line_digest().alias("line"), "user_id", traces.alias("traces"))
+             .checkpoint())
     wanted = broadcast_if_small(ids.select(F.col("id").alias("user_id")).distinct())
     signed = lines.join(wanted, "user_id", "left_semi")
     known = signed.select(F.explode("traces").alias("t")).select("t.*").where("value <> ''").distinct()
