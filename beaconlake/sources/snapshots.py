@@ -56,6 +56,11 @@ def _published_runs(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def has_runs(spark: SparkSession, path: str) -> bool:
+    """Whether a snapshot table with a complete run stands at ``path``."""
+    return _published_runs(spark, path) is not None
+
+
 def is_published(spark: SparkSession, path: str, value: str) -> bool:
     """Whether a complete run of the table at ``path`` brought the rows of this key value."""
     runs = _published_runs(spark, path)

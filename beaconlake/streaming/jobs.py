@@ -40,7 +40,7 @@ def events_stream(spark: SparkSession, source_dir: str, batch_bytes: int = BATCH
     return file_stream(spark, source_dir, EVENTS_SCHEMA, batch_bytes=batch_bytes)
 
 
-def _timed_log(spark: SparkSession, source_dir: str, batch_bytes: int) -> DataFrame:
+def timed_log(spark: SparkSession, source_dir: str, batch_bytes: int) -> DataFrame:
     """Log lines with a parseable receive time ``t`` and a 48-hour lateness watermark."""
     lines = log_stream(spark, source_dir, batch_bytes).withColumn("t", parse_offset_time(F.col("time")))
     return lines.where(F.col("t").isNotNull()).withWatermark("t", LATENESS)
@@ -88,7 +88,7 @@ def stream_dedup_beacons(spark: SparkSession, source_dir: str, output: str, chec
                          interval: str | None = None,
                          batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Pass each event id once; dedup state for an id expires 48 hours of event time after it was seen."""
-    lines = _timed_log(spark, source_dir, batch_bytes).withColumn("eid", field(F.col("path"), "eid")).where(
+    lines = timed_log(spark, source_dir, batch_bytes).withColumn("eid", field(F.col("path"), "eid")).where(
         F.col("eid").isNotNull())
     first_seen = lines.dropDuplicatesWithinWatermark(["eid"]).select("eid", "path", "time")
     run_append(first_seen, output, checkpoint, interval=interval)
@@ -103,7 +103,7 @@ def stream_event_counts_5min(spark: SparkSession, source_dir: str, output: str,
     The stream keeps one counter row per (window, address) in watermark-bounded
     state; the distinct-address count is taken when reading the result.
     """
-    per_address = (_timed_log(spark, source_dir, batch_bytes)
+    per_address = (timed_log(spark, source_dir, batch_bytes)
                    .groupBy(F.window("t", "5 minutes").alias("w"), "ip")
                    .agg(F.count(F.lit(1)).alias("lines"),
                         F.count(F.when(F.col("path") == F.lit("/"), 1)).alias("health_checks"),
@@ -118,7 +118,7 @@ def stream_event_counts_5min(spark: SparkSession, source_dir: str, output: str,
 
 def _listing_views(spark: SparkSession, source_dir: str, raw_listings: DataFrame, batch_bytes: int) -> DataFrame:
     ids = broadcast_if_small(raw_listings.select(F.col("id").alias("listing_id")))
-    lines = (_timed_log(spark, source_dir, batch_bytes)
+    lines = (timed_log(spark, source_dir, batch_bytes)
              .withColumn("se_ca", field(F.col("path"), "se_ca")).withColumn("se_la", field(F.col("path"), "se_la"))
              .withColumn("sid", field(F.col("path"), "sid"))
              .where(F.col("se_ca") == F.lit("Property")))

@@ -1,113 +1,53 @@
 """Streaming visitor sessions: one fingerprint's lines split by gaps over 30 minutes.
 
 Spark's ``session_window`` can only emit a session once the watermark has
-passed it, so a finite run would never report the newest sessions. This
-operator keeps, per fingerprint, the lines of sessions that can still change
-(those within reach of the 48-hour lateness allowance) in Spark-managed
-state and, whenever the fingerprint gets data, re-emits its open sessions
-as updates and emits a session as final once no allowed late line could
-extend it. State therefore stays bounded by the lateness allowance.
-
-The output is an upsert sink (:func:`beaconlake.streaming.sinks.run_upserts`);
-the current result is every final row plus the open rows of each
-fingerprint's newest batch (:func:`current_sessions`).
+passed it, so a finite run would never report the newest sessions. This job
+keeps intervals instead. All lines of a fingerprint within one fixed half hour
+belong to one session, as no two of them are more than 30 minutes apart. The
+stream therefore counts lines per fingerprint, half hour and event id, with the
+first and last time, in state that the watermark expires. A fingerprint with
+very many lines is spread over many tasks.
+
+Half hours are joined into sessions when the result is read
+(:func:`current_sessions`), so a late line that closes a gap merges the
+sessions on both sides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from beaconlake.functions.fields import field
-from beaconlake.session import ship_package
-from beaconlake.streaming.jobs import _timed_log
-from beaconlake.streaming.sinks import BATCH_BYTES, newest_batch, run_upserts
-
-GAP_MICROS = 30 * 60 * 1_000_000
-
-SESSION_SCHEMA = T.StructType([
-    T.StructField("visitor_id", T.StringType()),
-    T.StructField("start_us", T.LongType()),
-    T.StructField("end_us", T.LongType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("events", T.LongType()),
-    T.StructField("final", T.BooleanType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("times", T.ArrayType(T.LongType())),
-    T.StructField("eids", T.ArrayType(T.StringType())),
-])
-
-
-def split_sessions(times: pd.Series, eids: pd.Series) -> list[tuple[int, int, int, int, list[int]]]:
-    """Sessions of one fingerprint: (start, end, lines, events, member row positions), in time order."""
-    order = times.sort_values(kind="stable").index
-    sessions, members, start, last = [], [], None, None
-    for i in order:
-        t = int(times[i])
-        if last is not None and t - last > GAP_MICROS:
-            sessions.append((start, last, members))
-            members, start = [], None
-        start = t if start is None else start
-        members.append(i)
-        last = t
-    if members:
-        sessions.append((start, last, members))
-    out = []
-    for s, e, m in sessions:
-        ids = eids.loc[m].dropna()
-        out.append((s, e, len(m), int(ids.nunique()), m))
-    return out
-
+from beaconlake.streaming.jobs import timed_log
+from beaconlake.streaming.sinks import BATCH_BYTES, latest_rows, run_upserts
 
-def _sessionize(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (fp,) = key
-    if state.exists:
-        times, eids = state.get
-        kept = pd.DataFrame({"t": list(times), "eid": list(eids)})
-    else:
-        kept = pd.DataFrame({"t": pd.Series([], dtype="int64"), "eid": pd.Series([], dtype="object")})
-    frames = [kept] + [pd.DataFrame({"t": b["t_us"].astype("int64"), "eid": b["eid"]}) for b in batches]
-    lines = pd.concat(frames, ignore_index=True)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    timed_out = state.hasTimedOut
-    rows, open_members = [], []
-    for start, end, n, events, members in split_sessions(lines["t"], lines["eid"]):
-        final = timed_out or end + GAP_MICROS < watermark_us
-        rows.append((fp, start, end, n, events, final))
-        if not final:
-            open_members.extend(members)
-    if open_members:
-        rest = lines.loc[open_members]
-        state.update((rest["t"].astype("int64").tolist(), [None if pd.isna(x) else x for x in rest["eid"]]))
-        state.setTimeoutTimestamp(int(rest["t"].max() // 1000) + GAP_MICROS // 1000 + 1)
-    else:
-        state.remove()
-    yield pd.DataFrame(rows, columns=[f.name for f in SESSION_SCHEMA.fields])
+GAP_MINUTES = 30
+# What identifies an update of the stream.
+INTERVAL_KEYS = ("fp", "w", "eid")
 
 
 def stream_sessions(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
                     interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Sessionize arriving log lines per fingerprint and return the current sessions."""
-    ship_package(spark)
-    lines = (_timed_log(spark, source_dir, batch_bytes)
+    lines = (timed_log(spark, source_dir, batch_bytes)
              .withColumn("fp", field(F.col("path"), "fp")).where(F.col("fp").isNotNull())
-             .select("fp", "t", F.unix_micros("t").alias("t_us"), field(F.col("path"), "eid").alias("eid")))
-    sessions = lines.groupBy("fp").applyInPandasWithState(
-        _sessionize, SESSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-    run_upserts(sessions, output, checkpoint, interval=interval)
+             .withColumn("eid", field(F.col("path"), "eid")))
+    intervals = (lines.groupBy("fp", F.window("t", f"{GAP_MINUTES} minutes").alias("w"), "eid")
+                 .agg(F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("lines")))
+    run_upserts(intervals, output, checkpoint, interval=interval)
     return current_sessions(spark, output)
 
 
 def current_sessions(spark: SparkSession, output: str) -> DataFrame:
-    """Final sessions plus the open sessions of each fingerprint's newest batch."""
-    rows = spark.read.parquet(output)
-    current = (newest_batch(rows, ["visitor_id"], keep=F.col("final"))
-               .select("visitor_id", "start_us", "end_us", "lines", "events").dropDuplicates())
-    return current.select("visitor_id", F.timestamp_micros("start_us").alias("session_start"),
-                          F.timestamp_micros("end_us").alias("session_end"), "lines", "events")
+    """One row per session: visitor, first and last line, lines, and distinct event ids."""
+    intervals = latest_rows(spark, output, INTERVAL_KEYS)
+    # 48 rows a day and fingerprint at most, however many lines it has.
+    halves = intervals.groupBy("fp", "w").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("fp").orderBy("w")
+    before = F.lag("last").over(in_order)
+    gap = F.unix_micros("first") - F.unix_micros(before) > GAP_MINUTES * 60_000_000
+    halves = halves.withColumn("opens", F.when(before.isNull() | gap, F.col("first")))
+    sessions = halves.select("fp", "w", F.last("opens", ignorenulls=True).over(in_order).alias("session_start"))
+    return (intervals.join(sessions, ["fp", "w"]).groupBy(F.col("fp").alias("visitor_id"), "session_start")
+            .agg(F.max("last").alias("session_end"), F.sum("lines").alias("lines"), F.count_distinct("eid").alias("events")))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from beaconlake.plans import extract, referrals, tables
 from beaconlake.sources.log import LOG_COLUMNS
 from beaconlake.streaming import jobs
-from beaconlake.streaming.sessions import stream_sessions
-from beaconlake.streaming.sinks import BATCH_COLUMN, latest_rows
+from beaconlake.streaming.sessions import INTERVAL_KEYS, current_sessions, stream_sessions
+from beaconlake.streaming.sinks import BATCH_COLUMN, compact_updates, latest_rows
 from tests.oracle import rows_of_spark
 
 
@@ -78,6 +78,48 @@ def test_upsert_read_takes_newest_batch_and_collapses_replays(spark):
     assert got == [("a", 3), ("b", 5)]
 
 
+def test_compaction_keeps_the_result_and_skips_covered_batches(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="upserts-"), "out")
+
+    def update(batch, *rows):
+        spark.createDataFrame(rows, "k string, n int").coalesce(1).write.mode("append").parquet(f"{folder}/{BATCH_COLUMN}={batch}")
+
+    def read():
+        df = latest_rows(spark, folder, ["k"])
+        return sorted(map(tuple, df.collect()), key=str), {f.split(BATCH_COLUMN + "=")[1][0] for f in files_read(df) if BATCH_COLUMN in f}
+
+    # Made-up updates; None is a key like any other.
+    update(0, ("a", 1), (None, 7))
+    compact_updates(spark, folder, ["k"])  # nothing to do: the newest batch may be unfinished
+    update(1, ("a", 2), ("b", 5))
+    update(2, ("b", 6))
+    rows, _ = read()
+    compact_updates(spark, folder, ["k"])
+    assert read() == (rows, {"2"}) and rows == [("a", 2), ("b", 6), (None, 7)]
+    update(3, ("a", 9))
+    compact_updates(spark, folder, ["k"])
+    assert read() == ([("a", 9), ("b", 6), (None, 7)], {"3"})
+
+
+def files_read(df) -> set[str]:
+    """Locations of the files that the scans of ``df`` select after partition pruning."""
+    df.collect()
+    found = set()
+    plan = df._jdf.queryExecution().executedPlan()
+    leaves = plan.executedPlan().collectLeaves() if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec" else plan.collectLeaves()
+    todo = [leaves.apply(i) for i in range(leaves.size())]
+    while todo:
+        leaf = todo.pop()
+        if hasattr(leaf, "plan") and leaf.getClass().getSimpleName().endswith("QueryStageExec"):
+            inner = leaf.plan().collectLeaves()
+            todo += [inner.apply(i) for i in range(inner.size())]
+        elif leaf.getClass().getSimpleName() == "FileSourceScanExec":
+            parts = leaf.inputRDD().partitions()
+            for part in parts:
+                found |= {f.toPath().toString() for f in part.files()}
+    return found
+
+
 def test_sessions_merge_when_a_late_line_bridges_them(spark):
     root = tempfile.mkdtemp(prefix="stream-sessions-")
     landing, out, ck = f"{root}/landing", f"{root}/out", f"{root}/ck"
@@ -102,3 +144,6 @@ def test_sessions_merge_when_a_late_line_bridges_them(spark):
                   r["lines"], r["events"]) for r in result.collect())
     assert got == [("a", "00:00", "01:00", 5, 4), ("a", "03:20", "03:20", 1, 1),
                    ("b", "00:05", "00:05", 1, 1), ("b", "00:36", "01:06", 2, 2)]
+    before = rows_of_spark(result)
+    compact_updates(spark, out, INTERVAL_KEYS)
+    assert rows_of_spark(current_sessions(spark, out)) == before
