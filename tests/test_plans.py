@@ -77,3 +77,14 @@ def test_listing_activity_pushes_filter_and_prunes_columns(spark, sf_small):
 def test_geolocation_of_addresses_aggregates_before_lookup(spark, sf_small):
     plan = plan_of(beacons.geolocate_addresses_job(spark, sf_small))
     assert "partial_count" in plan and "BroadcastHashJoin" in plan
+
+
+def _filters(df) -> list[str]:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+
+
+def test_filters_on_contexts_do_not_decode_again(spark, sf_small):
+    log = tables.pixel_log(spark, sf_small)
+    for df in (beacons.app_version_share(log), beacons.device_user_links(log), *beacons.split_valid_lines(log)):
+        assert not any("from_json" in f or "UrlCodec" in f for f in _filters(df))
