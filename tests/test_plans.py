@@ -88,3 +88,8 @@ def test_filters_on_contexts_do_not_decode_again(spark, sf_small):
     log = tables.pixel_log(spark, sf_small)
     for df in (beacons.app_version_share(log), beacons.device_user_links(log), *beacons.split_valid_lines(log)):
         assert not any("from_json" in f or "UrlCodec" in f for f in _filters(df))
+
+
+def test_line_checks_run_once(spark, sf_small):
+    _, failing = beacons.split_valid_lines(tables.pixel_log(spark, sf_small))
+    assert failing._jdf.queryExecution().optimizedPlan().toString().count("bad_address") == 1

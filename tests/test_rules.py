@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import context as C
 from beaconlake.functions.fields import epoch_millis_time, field, join_name, parse_offset_time
-from beaconlake.functions.network import address_kind, ipv4_value
+from beaconlake.functions.network import address_kind, ipv4_value, is_ipv4
 from beaconlake.functions.referrals import referral_label, site_group
 from beaconlake.operators.geo import locate, locality_text, range_blocks
 from beaconlake.plans.beacons import beacon_params, resolve_user_ids
@@ -113,6 +113,7 @@ def test_agent_name_skips_missing_parts(spark):
 ])
 def test_addresses(spark, ip, value, kind):
     assert one(spark, ip, ipv4_value) == value
+    assert one(spark, ip, is_ipv4) == (value is not None)
     assert one(spark, ip, address_kind) == kind
 
 
