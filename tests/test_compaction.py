@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.plans import tables
-from beaconlake.sources.log import compact_events, read_events, write_events
+from beaconlake.sources.log import clustered_events, compact_events, read_events, write_events
 from beaconlake.sources.snapshots import read_snapshot, replaced_runs, write_snapshot
 from tests.oracle import rows_of_spark
 
@@ -44,3 +45,10 @@ def test_empty_table(spark, sf_small, tmp_path):
     write_events(tables.tracker_events(spark, sf_small).limit(0), str(tmp_path))
     compact_events(spark, str(tmp_path))
     assert read_events(spark, str(tmp_path)).count() == 0
+
+
+def test_no_task_reads_a_whole_range_of_visitors(spark, sf_small):
+    clustered = clustered_events(tables.tracker_events(spark, sf_small), 3, [])
+    plan = clustered._jdf.queryExecution().optimizedPlan().toString()
+    parts = [int(n) for n in re.findall(r"RepartitionByExpression .*\], (\d+)", plan)]
+    assert len(parts) == 2 and min(parts) >= 3
