@@ -25,8 +25,10 @@ from beaconlake.session import ship_package, table_path, work_dir
 WINDOW = 200
 # Longer anchors are more, but fewer of them are common phrases.
 ANCHOR_BYTES = 112
-# Text of a shard on average, and different pieces of one anchor at most.
-SHARD_BYTES, ANCHOR_PIECES = 4 << 20, 4096
+# Text of a shard on average, and different pieces of one anchor at most. Sorting takes some 120 bytes of memory for each of text.
+SHARD_BYTES, ANCHOR_PIECES = 1 << 20, 4096
+# Text handled at once elsewhere.
+SLICE_BYTES = 1 << 20
 
 # What names a text: two hashes, the same for equal texts.
 TEXT = ["text_a", "text_b"]
@@ -75,7 +77,7 @@ def _listed(docs: DataFrame, window: int, group: int) -> DataFrame:
                 seen[name] = seen.get(name, 0) + 1
                 fresh.append(seen[name] <= 2)
             batch = batch.filter(pa.array(fresh, pa.bool_()))
-            for part in slices(batch, 0, 2 << 20) if batch.num_rows else ():
+            for part in slices(batch, 0, SLICE_BYTES) if batch.num_rows else ():
                 row, start, windows, shift, anchor, content = _pieces(*(found := buffers(part.column(0))), window, group)
                 columns = [anchor.view(np.int64), content.view(np.int64), start - found[1][row], windows, shift]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *(part.column(i).take(pa.array(row)) for i in (1, 2))],
@@ -190,9 +192,9 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     found = repeated_spans(docs.select("text", *TEXT), window).groupBy(*TEXT).agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
     def keep(batches):
-        for batch in batches:
+        for part in (part for batch in batches if batch.num_rows for part in slices(batch, 1, SLICE_BYTES)):
             kept, merged, sizes = [], [], []
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2)):
+            for text, spans in zip(part.column(1).to_pylist(), part.column(2)):
                 raw, joined = (text or "").encode(), []
                 if spans.is_valid:
                     for begin, end in sorted(zip(*(x.to_pylist() for x in spans.values.flatten()))):
@@ -206,7 +208,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
                 sizes.append(len(raw))
             removed = np.array(sizes, np.int64) - np.array([len(k) for k in kept], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed), pa.array(merged, pa.list_(pa.struct({"begin": pa.int64(), "end": pa.int64()}))),
+                [part.column(0), pa.array(sizes, pa.int64()), pa.array(removed), pa.array(merged, pa.list_(pa.struct({"begin": pa.int64(), "end": pa.int64()}))),
                  pa.array(kept, pa.binary())], names=["id", "n_bytes", "n_removed", "spans", "kept"])
 
     return (docs.join(found, TEXT, "left").select("id", "text", "spans")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -68,3 +69,14 @@ def test_suffixes_are_sorted_in_memory_and_on_disk():
 
 def test_repeated_windows_do_not_cross_texts():
     assert [w.tolist() for w in repeated_windows([b"abcab", b"ca", b"", b"bc"], 2)] == [[True, True, True, True], [True], [], [True]]
+
+
+def test_a_shard_is_sorted_in_little_memory():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)]
+    texts = [" ".join(rng.choices(words, k=60)).encode() for _ in range(repeats.SHARD_BYTES // 420)]
+    tracemalloc.start()
+    repeated_windows(texts, repeats.WINDOW)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250 << 20
