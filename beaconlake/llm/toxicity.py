@@ -34,6 +34,8 @@ CONTEXT_WORDS = 8
 REPORTING = {"said", "says", "wrote", "called", "quote", "quoted", "sagte", "schrieb", "nannte", "dit", "écrit",
              "appelé", "dijo", "escribió", "llamó"}
 REMEMBERED_WORDS = 1_000_000
+# Up to this length a word's neighbours are looked up before the trie is walked; their number times length grows with its square.
+SHORT_WORD = 40
 
 _WORD = re.compile(r"\w+")
 # A quotation of any length within a paragraph; one that does not end there is taken to end after CONTEXT_WORDS.
@@ -80,6 +82,13 @@ def within_one_edit(word: str, trie: dict) -> float:
     return best
 
 
+def shortened(word: str) -> Iterator[str]:
+    """The word, and the word without each of its characters. Words within one edit have one of these in common."""
+    yield word
+    for i in range(len(word)):
+        yield word[:i] + word[i + 1:]
+
+
 class _Weights(dict):
     """Weight of each word met: positive for a term, negative for a misspelled one, 0 for others."""
 
@@ -88,16 +97,19 @@ class _Weights(dict):
         self.terms = terms
         fuzzy = {t: w for t, w in terms.items() if len(t) >= FUZZY_LENGTH}
         self.trie = build_trie(fuzzy)
+        self.near = {s for t in fuzzy if len(t) <= SHORT_WORD + 1 for s in shortened(t)}
         # One edit leaves the first or the second half of a term as it is.
         self.heads = {t[:len(t) // 2] for t in fuzzy}
         self.tails = {t[len(t) // 2:] for t in fuzzy}
         self.head_sizes, self.tail_sizes = (sorted({len(x) for x in s}) for s in (self.heads, self.tails))
 
+    def _may_match(self, word: str) -> bool:
+        if len(word) <= SHORT_WORD:
+            return len(word) >= FUZZY_LENGTH - 1 and not self.near.isdisjoint(shortened(word))
+        return any(word[:k] in self.heads for k in self.head_sizes) or any(word[-k:] in self.tails for k in self.tail_sizes)
+
     def __missing__(self, word: str) -> float:
-        weight = 0.0
-        if len(word) >= FUZZY_LENGTH - 1 and (any(word[:k] in self.heads for k in self.head_sizes)
-                                              or any(word[-k:] in self.tails for k in self.tail_sizes)):
-            weight = -within_one_edit(word, self.trie)
+        weight = -within_one_edit(word, self.trie) if self._may_match(word) else 0.0
         self[word] = weight
         return weight
 
@@ -119,22 +131,24 @@ def evidence(text: str, weights: _Weights) -> tuple[float, float, float, int]:
     """Sums of exact, misspelled and quoted weights, and the number of words."""
     text = text.lower()
     words = _WORD.findall(text)
-    if not any(map(weights.__getitem__, words)):
+    found = list(map(weights.__getitem__, words))
+    sums, reported = [0.0, 0.0, 0.0], -CONTEXT_WORDS - 1
+    if not any(found):
         return 0.0, 0.0, 0.0, len(words)
-    sums, at, reported = [0.0, 0.0, 0.0], 0, -CONTEXT_WORDS - 1
+    if REPORTING.isdisjoint(words) and not re.search(_MARK, text):
+        for weight in filter(None, found):
+            sums[weight < 0] += abs(weight)
+        return (*sums, len(words))
     quotations = _quotations(text)
     opened, closed = next(quotations, _NEVER)
-    for found in _WORD.finditer(text):
-        token = found.group()
-        while found.start() > closed:
-            opened, closed = next(quotations, _NEVER)
-        weight = weights[token]
+    for at, (place, token, weight) in enumerate(zip(_WORD.finditer(text), words, found)):
         if token in REPORTING:
             reported = at
         if weight:
-            quoted = found.start() > opened or at - reported <= CONTEXT_WORDS // 2
+            while place.start() > closed:
+                opened, closed = next(quotations, _NEVER)
+            quoted = place.start() > opened or at - reported <= CONTEXT_WORDS // 2
             sums[2 if quoted else int(weight < 0)] += abs(weight)
-        at += 1
     return (*sums, len(words))
 
 
